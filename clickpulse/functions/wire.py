@@ -134,13 +134,16 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
     )
     flagged = checked.select(*passthrough, "_event_ts", "_page", "_seq", error.alias("error"))
     valid = F.col("error").isNull()
-    return flagged.select(
-        *passthrough,
+    decoded = F.struct(
         F.when(valid, F.col("_event_ts")).alias("event_ts"),
         F.when(valid, F.col("_page")).alias("page"),
         F.when(valid, F.col("_seq")).alias("seq"),
         F.col("error"),
     )
+    # The one-row generator is a barrier for the optimizer: a later filter on
+    # the decoded columns (say ``error IS NULL``) stays above it instead of
+    # being rewritten into the parsing expressions and evaluated twice.
+    return flagged.select(*passthrough, F.inline(F.array(decoded)))
 
 
 def format_wire_ts(ts: Column, ts_pattern: str = WIRE_TS_PATTERN) -> Column:

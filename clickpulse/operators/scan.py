@@ -26,10 +26,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpulse.functions.worker import ship_by_value
+
 #: 1-based position of the row within its group.
 RUNNING_COUNT = "count"
 #: Greatest value among strictly earlier rows of the group (null for the first).
@@ -40,6 +43,8 @@ PREVIOUS = "previous"
 _SLICE = "_scan_slice"
 _GROUP = "_scan_group"
 
+ship_by_value(__name__)
+
 
 def ordered_scan(df: DataFrame, order_cols: Sequence[str], mode: str, *,
                  group_col: str | None = None, value_col: str | None = None,
@@ -61,10 +66,19 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], mode: str, *,
         df = df.withColumn(_GROUP, F.lit(0))
     keys = [group, *order_cols]
 
-    sliced = (df.repartitionByRange(slices, *keys)
+    # The range partitioner samples its input and the checkpoint writes what
+    # it counted: caching both sides lets each upstream row be computed once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sliced = (source.repartitionByRange(slices, *keys)
               .sortWithinPartitions(*keys)
-              .withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.checkpoint(eager=True)
+              .withColumn(_SLICE, F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sliced_cp = sliced.checkpoint(eager=True)
+    finally:
+        sliced.unpersist()
+        source.unpersist()
+    sliced = sliced_cp
 
     carries = _carry_in(sliced, group, order_cols, mode, value_col)
     carry_bc = spark.sparkContext.broadcast(carries)
