@@ -16,6 +16,12 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def reference_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql") and p.name != "decoded_clicks.sql")
+
+
 def reference_sql(name: str) -> str:
     """The complete reference query ``name``, with the shared click relations inlined."""
     body = _read(name).strip().rstrip(";")

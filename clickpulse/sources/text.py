@@ -15,12 +15,10 @@ def read_text_lines(spark: SparkSession, folder: str, name: str = TEXT_LINES) ->
 def text_lines_stream(spark: SparkSession, folder: str, name: str = TEXT_LINES,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of landed text-line files ``<name>*.parquet`` in ``folder``."""
-    reader = (spark.readStream.schema(TEXT_LINES_SCHEMA)
-              .option("pathGlobFilter", f"{name}*.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def plain_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,16 +23,14 @@ def topic_stream(spark: SparkSession, folder: str, name: str = CLICK_TOPIC,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of landed topic files in ``folder``.
 
-    New files named ``<name>.parquet`` or ``<name>-*.parquet`` (also in
-    sub-folders) become new input; the schema is fixed, never inferred.
+    New files (or folders of part files) named ``<name>.parquet`` or
+    ``<name>-*.parquet`` become new input; the schema is fixed, never inferred.
     ``max_files_per_trigger`` bounds the work of one micro-batch.
     """
-    reader = (spark.readStream.schema(TOPIC_SCHEMA)
-              .option("pathGlobFilter", f"{name}*.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def kafka_options(bootstrap_servers: str, topic: str, *, group_id: str | None = None,
