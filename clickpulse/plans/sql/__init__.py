@@ -24,7 +24,12 @@ def reference_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete reference query ``name``, with the shared click relations inlined."""
-    body = _read(name).strip().rstrip(";")
+    return with_click_relations(_read(name))
+
+
+def with_click_relations(body: str) -> str:
+    """Put the ``decoded`` and ``clicks`` relations in front of a query that uses them."""
+    body = body.strip().rstrip(";")
     if "decoded" not in body and "clicks" not in body:
         return body
     decoded = _read("decoded_clicks").strip().rstrip(";")
