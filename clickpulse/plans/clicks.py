@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import lateness, metrics, page_stats, sketches
+from clickpulse.operators import forecast, lateness, metrics, page_stats, profiles, sketches
 from clickpulse.operators import windows as win
 from clickpulse.plans.common import click_counts, clicks, decoded
 
@@ -108,3 +108,13 @@ def heavy_hitter_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages with at least 1% of clicks, from a mergeable frequent-items summary."""
     return (sketches.heavy_hitters(clicks(spark, folder).select("page"), "page", share=0.01)
             .withColumnRenamed("est_count", "est_clicks"))
+
+
+def page_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per page for each of the next six arrival hours after the data ends."""
+    return forecast.forecast_hourly(forecast.hourly_series(clicks(spark, folder, keep=("log_ts",))))
+
+
+def page_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with enough traffic, grouped by the shape of their daily curve."""
+    return profiles.cluster_profiles(profiles.daily_profiles(clicks(spark, folder, keep=("log_ts",))))
