@@ -147,8 +147,10 @@ def asof_lookup(clicks: DataFrame, snapshot: DataFrame, changes: DataFrame) -> D
     broadcast; the join is an equi-join on path with a time-range condition,
     so the clicks are never shuffled when the timeline is broadcast.
     """
+    # The timeline is catalog-sized: materialize it once (cutting its
+    # lineage) before its size is checked and it is joined.
     owners = path_owners(catalog_versions(snapshot, changes)).withColumnRenamed("path", "page")
-    owners = bounded_broadcast(owners)
+    owners = bounded_broadcast(owners.checkpoint(eager=True))
     in_range = ((owners["valid_from"].isNull() | (clicks["event_ts"] >= owners["valid_from"]))
                 & (owners["valid_to"].isNull() | (clicks["event_ts"] < owners["valid_to"])))
     joined = clicks.join(owners, (clicks["page"] == owners["page"]) & in_range, "left")

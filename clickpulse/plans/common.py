@@ -23,8 +23,8 @@ def clicks(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> Data
     return valid_clicks(read_topic(spark, folder), keep=keep)
 
 
-def table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, folder, name, spread=spread)
+def table(spark: SparkSession, folder: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
+    return read_table(spark, folder, name, spread_by=spread_by)
 
 
 def click_counts(spark: SparkSession, folder: str) -> DataFrame:

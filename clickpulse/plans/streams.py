@@ -23,9 +23,18 @@ from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS, read_table
 STATISTICS_COLUMNS = ("window_start", "window_end", "page", "click_count")
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed topic as a stream, each micro-batch spread over the cluster's cores."""
+    return topic_stream(spark, folder, spread_partitions=_cores(spark))
+
+
 def run_click_count(spark: SparkSession, source_folder: str, paths: cc.ClickCountPaths) -> None:
     """All branches of the click count job over the topic files in ``source_folder``."""
-    cc.run_click_count_job(lambda: topic_stream(spark, source_folder), paths)
+    cc.run_click_count_job(lambda: _topic(spark, source_folder), paths)
 
 
 def read_statistics(spark: SparkSession, paths: cc.ClickCountPaths) -> DataFrame:
@@ -41,21 +50,21 @@ def click_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     paths = cc.ClickCountPaths(work_path(spark, "click_archive_job"))
-    cc.run_archive_job(topic_stream(spark, folder), paths)
+    cc.run_archive_job(_topic(spark, folder), paths)
     return spark.read.parquet(paths.archive).select(
         "src_partition", "src_offset", "event_ts", "page", "seq", "event_date", "payload")
 
 
 def click_count_processing_time_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "click_count_processing_time_job")
-    cc.run_processing_time_job(topic_stream(spark, folder), f"{root}/statistics", f"{root}/_checkpoint")
+    cc.run_processing_time_job(_topic(spark, folder), f"{root}/statistics", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/statistics").select(*STATISTICS_COLUMNS)
 
 
 def upsert_window_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch window counts merged (added) into a keyed statistics table."""
     root = work_path(spark, "upsert_window_statistics")
-    run_upsert_window_statistics(topic_stream(spark, folder), f"{root}/statistics", f"{root}/_checkpoint")
+    run_upsert_window_statistics(_topic(spark, folder), f"{root}/statistics", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/statistics").select(*STATISTICS_COLUMNS)
 
 
@@ -76,7 +85,7 @@ def run_upsert_window_statistics(stream: DataFrame, table: str, checkpoint: str)
 
 def lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "lookup_job")
-    lookup.run_lookup_job(topic_stream(spark, folder),
+    lookup.run_lookup_job(_topic(spark, folder),
                           lambda: read_table(spark, folder, PAGE_CATALOG),
                           lambda: read_table(spark, folder, SITE_SECTIONS),
                           root, f"{root}/_checkpoint")
@@ -85,11 +94,11 @@ def lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "word_count_stream")
-    word_count.run_word_count_stream(text_lines_stream(spark, folder), f"{root}/counts", f"{root}/_checkpoint")
+    word_count.run_word_count_stream(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/counts").select("line_id", "pos", "word", "n")
 
 
 def hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "hourly_word_counts")
-    word_count.run_hourly_word_counts(text_lines_stream(spark, folder), f"{root}/counts", f"{root}/_checkpoint")
+    word_count.run_hourly_word_counts(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/counts").select("window_start", "word", "n")

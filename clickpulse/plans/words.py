@@ -12,7 +12,7 @@ from clickpulse.tables import TEXT_LINES
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, TEXT_LINES, spread=True)
+    return table(spark, folder, TEXT_LINES, spread_by=("line_id",))
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:

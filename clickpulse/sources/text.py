@@ -9,16 +9,22 @@ from clickpulse.tables import TEXT_LINES, read_table
 
 
 def read_text_lines(spark: SparkSession, folder: str, name: str = TEXT_LINES) -> DataFrame:
-    return read_table(spark, folder, name, spread=True)
+    return read_table(spark, folder, name, spread_by=("line_id",))
 
 
 def text_lines_stream(spark: SparkSession, folder: str, name: str = TEXT_LINES,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of landed text-line files ``<name>*.parquet`` in ``folder``."""
+                      max_files_per_trigger: int | None = None,
+                      spread_partitions: int | None = None) -> DataFrame:
+    """Streaming read of landed text-line files ``<name>*.parquet`` in ``folder``.
+
+    ``spread_partitions`` hash-partitions each micro-batch on ``line_id``
+    over that many partitions before tokenizing (see the topic stream).
+    """
     reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    stream = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return stream.repartition(spread_partitions, "line_id") if spread_partitions else stream
 
 
 def plain_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -13,34 +13,46 @@ from pyspark.sql import functions as F
 from clickpulse.schemas import TOPIC_SCHEMA
 from clickpulse.tables import CLICK_TOPIC, read_table
 
+#: A message's position: unique within the topic.
+TOPIC_KEY = ("msg_partition", "msg_offset")
+
 
 def read_topic(spark: SparkSession, folder: str, name: str = CLICK_TOPIC) -> DataFrame:
     """Batch read of the landed topic ``<folder>/<name>.parquet``, spread over all cores."""
-    return read_table(spark, folder, name, spread=True)
+    return read_table(spark, folder, name, spread_by=TOPIC_KEY)
 
 
 def topic_stream(spark: SparkSession, folder: str, name: str = CLICK_TOPIC,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 spread_partitions: int | None = None) -> DataFrame:
     """Streaming read of landed topic files in ``folder``.
 
     New files (or folders of part files) named ``<name>.parquet`` or
     ``<name>-*.parquet`` become new input; the schema is fixed, never inferred.
     ``max_files_per_trigger`` bounds the work of one micro-batch.
+    ``spread_partitions`` hash-partitions each micro-batch on the message
+    position over that many partitions before decoding, for landings whose
+    files are few or written as single row groups; a replayed batch is split
+    the same way.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    stream = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return stream.repartition(spread_partitions, *TOPIC_KEY) if spread_partitions else stream
 
 
 def kafka_options(bootstrap_servers: str, topic: str, *, group_id: str | None = None,
                   starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options of the Kafka source for one topic.
 
     Each streaming query must have its own consumer group; Spark tracks the
     position in the query checkpoint and uses ``starting_offsets`` only on the
-    first start.  ``max_offsets_per_trigger`` is the flow-control knob.
+    first start.  ``max_offsets_per_trigger`` is the flow-control knob;
+    ``min_partitions`` splits the offset ranges of few topic partitions over
+    more tasks without a shuffle.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -52,6 +64,8 @@ def kafka_options(bootstrap_servers: str, topic: str, *, group_id: str | None =
         options["kafka.group.id"] = group_id
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra or {})
     return options
 

@@ -22,22 +22,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str,
+               spread_by: tuple[str, ...] = ()) -> DataFrame:
     """Batch read of one landed table.
 
-    With ``spread``, a scan that yields fewer splits than the cluster has
-    cores (a small file, or one written as a single row group) is dealt
-    round-robin over ``defaultParallelism`` partitions, so that the per-row
-    work after it (payload decoding, tokenizing) uses every core.  Large
-    inputs already scan in many splits and are left alone.
+    With ``spread_by`` (a unique key of the table), a scan that yields fewer
+    splits than the cluster has cores (a small file, or one written as a
+    single row group) is hash-partitioned on that key over
+    ``defaultParallelism`` partitions, so that the per-row work after it
+    (payload decoding, tokenizing) uses every core.  Hashing a unique key
+    spreads evenly and repeats exactly on a retry, without the sort a
+    round-robin split needs for that.  Large inputs already scan in many
+    splits and are left alone.
     """
     df = spark.read.parquet(table_path(folder, name))
-    return spread_thin_scan(df) if spread else df
+    return spread_thin_scan(df, spread_by) if spread_by else df
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin repartition of a scan with fewer splits than cores."""
+def spread_thin_scan(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Hash-partition a scan with fewer splits than cores on a unique key."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *key)
     return df
