@@ -22,6 +22,11 @@ class EmptyLookupError(RuntimeError):
     """A scalar lookup query returned no row."""
 
 
+def project_page(clicks: DataFrame) -> DataFrame:
+    """Only the page of each click; repeats stay (the lookup key stream)."""
+    return clicks.select("page")
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
 

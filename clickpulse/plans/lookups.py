@@ -9,6 +9,8 @@ from clickpulse.operators import catalog as cat
 from clickpulse.operators import lookups as lk
 from clickpulse.operators import page_stats, sections
 from clickpulse.plans.common import clicks, table
+from clickpulse.sources.jdbc import (LIVE_PAGES_QUERY, Database, partitioned_table_options,
+                                     query_options, read_jdbc)
 from clickpulse.tables import CATALOG_CHANGES, PAGE_CATALOG, SITE_SECTIONS
 
 
@@ -41,9 +43,22 @@ def section_window_counts(spark: SparkSession, folder: str) -> DataFrame:
         "window_start", "window_end", "section_id", "click_count")
 
 
-def catalog_db_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Live pages of the landed copy of the page database."""
-    return lk.live_pages(table(spark, folder, PAGE_CATALOG))
+def catalog_db_scan(spark: SparkSession, folder: str, database: Database | None = None,
+                    partitions: int = 8) -> DataFrame:
+    """Live pages of the page database: ``page_id, path, section_id``.
+
+    With a ``database`` profile (URL, credentials and driver from the
+    caller) the live-pages query runs over JDBC in ``partitions`` parallel
+    slices of ``page_id``, each cancelled after the profile's query timeout;
+    without one, the landed copy in ``folder`` is read.
+    """
+    if database is None:
+        return lk.live_pages(table(spark, folder, PAGE_CATALOG))
+    bounds = read_jdbc(spark, query_options(
+        database, "SELECT min(page_id) AS lo, max(page_id) AS hi FROM page_catalog")).first()
+    options = partitioned_table_options(database, f"({LIVE_PAGES_QUERY}) live", "page_id",
+                                        int(bounds["lo"] or 0), int(bounds["hi"] or 0), partitions)
+    return read_jdbc(spark, options).select("page_id", "path", "section_id")
 
 
 def catalog_apply_changes(spark: SparkSession, folder: str) -> DataFrame:

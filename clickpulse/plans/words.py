@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators import sketches
 from clickpulse.operators import words as w
 from clickpulse.plans.common import table
+from clickpulse.session import work_path
 from clickpulse.tables import TEXT_LINES
 
 
@@ -42,8 +43,14 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Running count per word, one row per token in (line_id, pos) order."""
-    return w.running_word_counts(w.tokenize_lines(_lines(spark, folder)))
+    """Running count per word, one row per token in (line_id, pos) order.
+
+    Like the job it serves, the run also prints every count as a ``(word,n)``
+    line to a text folder below the shared checkpoint folder.
+    """
+    counts = w.running_word_counts(w.tokenize_lines(_lines(spark, folder)))
+    w.print_lines(counts).select("line").write.text(work_path(spark, "word_count_job", "printed"))
+    return counts
 
 
 def word_count_print(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,3 @@ def run_hourly_word_counts(lines_stream: DataFrame, table: str, checkpoint: str,
         merger(table, ["window_start", "word"], ["n"], REPLACE))
     run_to_end(writer, checkpoint)
 
-
-def print_running_counts(counts: DataFrame, path: str) -> None:
-    """Write ``(word,n)`` lines of a (batch) running count to a text folder."""
-    from clickpulse.operators.words import print_lines
-    print_lines(counts).select("line").write.mode("overwrite").text(path)

@@ -65,3 +65,18 @@ def test_late_rows_are_dropped_by_the_watermark(spark, scratch):
     # than the previous batch's watermark (see F4 of the fixtures): 3 and 3.
     assert sorted(counts.values()) == [3, 3]
     assert os.path.isdir(paths.quarantine)
+
+
+def test_quarantine_branch_reports_stage_counters(spark, scratch, odd):
+    from clickpulse.sources.topic import topic_stream
+    from clickpulse.streaming import sinks
+    from clickpulse.streaming.click_count import STAGE_METRICS, quarantine_records
+    from clickpulse.streaming.runner import run_to_end
+    query = run_to_end(sinks.parquet_sink(quarantine_records(topic_stream(spark, odd)), f"{scratch}/q"),
+                       f"{scratch}/checkpoint")
+    metrics = [p["observedMetrics"][STAGE_METRICS] for p in query.recentProgress
+               if STAGE_METRICS in p.get("observedMetrics", {}) and p["numInputRows"]]
+    read = sum(m["read"] for m in metrics)
+    assert read == spark.read.parquet(f"{odd}/click_topic.parquet").count()
+    assert sum(m["rejected"] for m in metrics) == spark.read.parquet(f"{scratch}/q").count()
+    assert read == sum(m["valid"] + m["rejected"] for m in metrics)
