@@ -22,7 +22,7 @@ def test_heavy_hitters_bounds(spark):
         assert exact[item] >= 0.01 * n - n / 201
 
 
-def test_heavy_hitter_pages_contract(spark, sf001):
+def test_heavy_hitter_pages_within_bounds(spark, sf001):
     valid = clicks(spark, sf001)
     n = valid.count()
     exact = {r["page"]: r["count"] for r in valid.groupBy("page").count().collect()}

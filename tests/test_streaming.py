@@ -62,7 +62,7 @@ def test_late_rows_are_dropped_by_the_watermark(spark, scratch):
     counts = {r["window_start"].timestamp() if hasattr(r["window_start"], "timestamp") else r["window_start"]: r["click_count"]
               for r in read_statistics(spark, paths).collect()}
     # One availableNow run per file on one checkpoint: Spark drops rows older
-    # than the previous batch's watermark (see F4 of the fixtures): 3 and 3.
+    # than the previous batch's watermark, so each window keeps 3 of its clicks.
     assert sorted(counts.values()) == [3, 3]
     assert os.path.isdir(paths.quarantine)
 
