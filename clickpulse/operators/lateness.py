@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numeric import floor_div
+from clickpulse.operators.offset_scan import with_max_before
 from clickpulse.operators.scan import MAX_BEFORE, ordered_scan
 
 #: Bounded out-of-orderness of the click count job, in milliseconds.
@@ -66,10 +67,12 @@ def watermark_trace(decoded: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> D
 
 
 def disorder_by_partition(valid: DataFrame) -> DataFrame:
-    """Per topic partition: valid clicks, those behind an earlier click's event time, and the share."""
+    """Per topic partition: valid clicks, those behind an earlier click's event time, and the share.
+
+    The running maximum follows offsets, so it runs in bounded offset buckets.
+    """
     rows = valid.select("src_partition", "src_offset", F.unix_micros("event_ts").alias("_event_us"))
-    scanned = ordered_scan(rows, ["src_offset"], MAX_BEFORE, group_col="src_partition",
-                           value_col="_event_us", out_col="_max_before_us")
+    scanned = with_max_before(rows, "src_partition", "src_offset", "_event_us", out_col="_max_before_us")
     return (scanned.groupBy(F.col("src_partition").alias("msg_partition"))
             .agg(F.count(F.lit(1)).alias("valid"),
                  F.count_if(F.col("_event_us") < F.col("_max_before_us")).alias("out_of_order"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.scan import PREVIOUS, ordered_scan
+from clickpulse.operators.offset_scan import with_previous_offset
 
 
 def partition_summary(topic: DataFrame) -> DataFrame:
@@ -26,12 +26,11 @@ def offset_gaps(topic: DataFrame) -> DataFrame:
 
     Each offset is compared with the previous present offset of its
     partition.  A partition holds a large share of the topic, so the
-    neighbour lookup is an ordered scan over range slices rather than a
+    neighbour lookup runs in bounded offset buckets rather than in one
     window per partition.
     """
     offsets = topic.select("msg_partition", "msg_offset")
-    with_prev = ordered_scan(offsets, ["msg_offset"], PREVIOUS, group_col="msg_partition",
-                             value_col="msg_offset", out_col="prev_offset")
+    with_prev = with_previous_offset(offsets, "msg_partition", "msg_offset")
     return (with_prev.where(F.col("prev_offset") < F.col("msg_offset") - 1)
             .select("msg_partition",
                     (F.col("prev_offset") + 1).alias("gap_first"),

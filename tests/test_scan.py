@@ -40,3 +40,16 @@ def test_previous(spark, skewed):
     got = ordered_scan(skewed, ["t", "id"], PREVIOUS, group_col="g", value_col="v", out_col="p", num_slices=9)
     exp = skewed.withColumn("p", F.lag("v").over(Window.partitionBy("g").orderBy("t", "id")))
     assert _pairs(got, "p") == _pairs(exp, "p")
+
+
+def test_offset_buckets_match_window_functions(spark):
+    from clickpulse.operators.offset_scan import with_max_before, with_previous_offset
+    # Made-up offsets with gaps; tiny buckets so that carries cross many bucket borders.
+    rows = spark.range(0, 5000).where("id % 7 != 3 AND id % 101 != 5").select(
+        (F.col("id") % 3).cast("int").alias("p"), F.col("id").alias("o"),
+        (F.rand(3) * 1000).cast("bigint").alias("v"))
+    w = Window.partitionBy("p").orderBy("o")
+    exp = rows.select("p", "o", F.lag("o").over(w).alias("prev"),
+                      F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
+    got = with_max_before(with_previous_offset(rows, "p", "o", "prev", width=64), "p", "o", "v", "m", width=64)
+    assert sorted(map(tuple, got.select("p", "o", "prev", "m").collect())) == sorted(map(tuple, exp.collect()))
