@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.session import require_utc
+
 #: Timestamp text of the wire format: 12-hour clock, no AM/PM marker.
 WIRE_TS_PATTERN = "dd-MM-yyyy hh:mm:ss:SSS"
 #: Lossless 24-hour variant of the same layout, for pipelines that own both ends.
@@ -66,7 +68,9 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
 
     The work is staged over a few projections so that each payload is parsed
     once and every stage stays small enough for whole-stage code generation.
+    Timestamps are read in UTC: the session time zone is pinned to UTC.
     """
+    require_utc(df.sparkSession)
     passthrough = [F.col(c) for c in df.columns]
     # Stage 1: parse once.  Keys decide "is one object", variant fields keep JSON types.
     text = F.col(payload).cast("string")

@@ -41,10 +41,21 @@ def build_session(master: str | None = None, app_name: str = "clickpulse",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    require_utc(spark)
     return spark
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Wire timestamps are UTC wall-clock text and windows are epoch aligned;
+    expressions take the session time zone when a plan is built, so this
+    must hold before any clickpulse plan is constructed.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this application.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.session import require_utc
+
 from clickpulse.schemas import TEXT_LINES_SCHEMA
 from clickpulse.tables import TEXT_LINES, read_table
 
@@ -20,6 +22,7 @@ def text_lines_stream(spark: SparkSession, folder: str, name: str = TEXT_LINES,
     ``spread_partitions`` hash-partitions each micro-batch on ``line_id``
     over that many partitions before tokenizing (see the topic stream).
     """
+    require_utc(spark)
     reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -8,6 +8,8 @@ Both give the same columns, so every job runs unchanged on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
+from clickpulse.session import require_utc
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import TOPIC_SCHEMA
@@ -35,6 +37,7 @@ def topic_stream(spark: SparkSession, folder: str, name: str = CLICK_TOPIC,
     files are few or written as single row groups; a replayed batch is split
     the same way.
     """
+    require_utc(spark)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.session import require_utc
+
 CLICK_TOPIC = "click_topic"
 OFFSET_COMMITS = "offset_commits"
 TEXT_LINES = "text_lines"
@@ -35,6 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str,
     round-robin split needs for that.  Large inputs already scan in many
     splits and are left alone.
     """
+    require_utc(spark)
     df = spark.read.parquet(table_path(folder, name))
     return spread_thin_scan(df, spread_by) if spread_by else df
 
