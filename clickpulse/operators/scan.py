@@ -40,6 +40,9 @@ MAX_BEFORE = "max_before"
 #: Value of the previous row of the group (null for the first).
 PREVIOUS = "previous"
 
+#: Target upper size of one slice; more rows get more slices.
+ROWS_PER_SLICE = 20_000_000
+
 _SLICE = "_scan_slice"
 _GROUP = "_scan_group"
 
@@ -60,7 +63,6 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], mode: str, *,
     if mode != RUNNING_COUNT and value_col is None:
         raise ValueError(f"mode {mode!r} needs value_col")
     spark = df.sparkSession
-    slices = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = group_col or _GROUP
     if group_col is None:
         df = df.withColumn(_GROUP, F.lit(0))
@@ -69,16 +71,19 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], mode: str, *,
     # The range partitioner samples its input and the checkpoint writes what
     # it counted: caching both sides lets each upstream row be computed once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    sliced = (source.repartitionByRange(slices, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn(_SLICE, F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    sliced = None
     try:
-        sliced_cp = sliced.checkpoint(eager=True)
+        slices = num_slices or slice_count(spark, source.count())
+        sliced = (source.repartitionByRange(slices, *keys)
+                  .sortWithinPartitions(*keys)
+                  .withColumn(_SLICE, F.spark_partition_id())
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        checkpointed = sliced.checkpoint(eager=True)
     finally:
-        sliced.unpersist()
+        if sliced is not None:
+            sliced.unpersist()
         source.unpersist()
-    sliced = sliced_cp
+    sliced = checkpointed
 
     carries = _carry_in(sliced, group, order_cols, mode, value_col)
     carry_bc = spark.sparkContext.broadcast(carries)
@@ -89,6 +94,11 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], mode: str, *,
     return scanned.drop(*drop)
 
 
+def slice_count(spark, rows: int) -> int:
+    """Slices for ``rows`` rows: at least the shuffle partitions, at most ``ROWS_PER_SLICE`` rows each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_SLICE))
+
+
 def _carry_in(sliced: DataFrame, group: str, order_cols: Sequence[str], mode: str,
               value_col: str | None) -> dict[int, int]:
     """Value carried into the first group of each slice from earlier slices."""
