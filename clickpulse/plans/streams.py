@@ -15,7 +15,7 @@ from clickpulse.session import work_path
 from clickpulse.sources.text import text_lines_stream
 from clickpulse.sources.topic import topic_stream
 from clickpulse.streaming import click_count as cc
-from clickpulse.streaming import lookup, word_count
+from clickpulse.streaming import lookup, offset_histogram, word_count
 from clickpulse.streaming.runner import run_to_end
 from clickpulse.streaming.upsert import ADD, merger, read_keyed_table
 from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS, read_table
@@ -102,3 +102,13 @@ def hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "hourly_word_counts")
     word_count.run_hourly_word_counts(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/counts").select("window_start", "word", "n")
+
+
+def recent_offset_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The recent-offset histogram kept live over the topic stream; its table at the end of input."""
+    root = work_path(spark, "recent_offset_stats_stream")
+    valid = decode_clicks(_topic(spark, folder)).where(F.col("error").isNull())
+    offset_histogram.run_offset_histogram(valid, f"{root}/stats", f"{root}/_checkpoint")
+    return read_keyed_table(spark, f"{root}/stats").select(
+        "page", "n_total", "n", "min_seq", "max_seq", "mean_seq", "stddev_seq",
+        "p50", "p75", "p95", "p98", "p99", "p999")

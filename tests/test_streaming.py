@@ -80,3 +80,22 @@ def test_quarantine_branch_reports_stage_counters(spark, scratch, odd):
     assert read == spark.read.parquet(f"{odd}/click_topic.parquet").count()
     assert sum(m["rejected"] for m in metrics) == spark.read.parquet(f"{scratch}/q").count()
     assert read == sum(m["valid"] + m["rejected"] for m in metrics)
+
+
+def test_offset_histogram_stream_equals_table_form_across_batches(spark, scratch, sf001):
+    from clickpulse.operators.decode import valid_clicks
+    from clickpulse.operators.metrics import recent_offset_stats
+    from clickpulse.sources.topic import read_topic, topic_stream
+    from clickpulse.streaming.offset_histogram import run_offset_histogram
+    from clickpulse.streaming.upsert import read_keyed_table
+    from tests import compare
+    topic = read_topic(spark, sf001)
+    source = f"{scratch}/topic"
+    for i, (lo, hi) in enumerate([(0, 10**6), (10**6, 2 * 10**6), (2 * 10**6, 10**12)]):
+        topic.where((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi)).write.parquet(
+            f"{source}/click_topic-{i:04d}.parquet")
+        valid = valid_clicks(topic_stream(spark, source))
+        run_offset_histogram(valid, f"{scratch}/stats", f"{scratch}/checkpoint")
+    got = read_keyed_table(spark, f"{scratch}/stats")
+    expected = recent_offset_stats(valid_clicks(topic))
+    assert compare.diff(compare.spark_rows(expected), compare.spark_rows(got.select(*expected.columns))) == ""
