@@ -8,6 +8,8 @@ like any other commit.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,16 @@ def unconsumed_messages(topic: DataFrame, commits: DataFrame,
             .drop("committed_offset"))
 
 
+def starting_offsets(commits: DataFrame, topic: str, group_id: str = DEFAULT_GROUP) -> str:
+    """The Kafka source's ``startingOffsets`` JSON that resumes ``group_id`` at its positions.
+
+    One entry per partition the group has committed; the table has one row
+    per topic partition, so it is small enough to read on the driver.
+    """
+    rows = group_positions(commits.where(F.col("topic") == F.lit(topic)), group_id).collect()
+    return json.dumps({topic: {str(r["msg_partition"]): int(r["committed_offset"]) for r in rows}})
+
+
 def consumer_lag(topic: DataFrame, commits: DataFrame) -> DataFrame:
     """Per (group, partition): position, log end, unread messages and time of the commit.
 

@@ -19,8 +19,14 @@ def decode_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid messages with their position, arrival time, reason and original bytes."""
-    return dec.quarantine(topic(spark, folder))
+    """Invalid messages with their position, arrival time, reason and original bytes.
+
+    The quarantine is written as a table below the shared checkpoint folder
+    and returned from there.
+    """
+    path = work_path(spark, "payload_quarantine")
+    dec.quarantine(topic(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,22 +14,35 @@ from clickpulse.sources.jdbc import (LIVE_PAGES_QUERY, Database, partitioned_tab
 from clickpulse.tables import CATALOG_CHANGES, PAGE_CATALOG, SITE_SECTIONS
 
 
-def scalar_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every click with the least live path of the page catalog."""
-    catalog = table(spark, folder, PAGE_CATALOG)
-    return lk.scalar_lookup(clicks(spark, folder), lk.smallest_live_path(catalog)).select(
-        "src_partition", "src_offset", "result")
+SMALLEST_LIVE_PATH_QUERY = "SELECT min(path) AS path FROM page_catalog WHERE is_live"
 
 
-def keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = table(spark, folder, PAGE_CATALOG)
+def lookup_table(spark: SparkSession, folder: str, name: str, database: Database | None = None) -> DataFrame:
+    """A lookup table from its database (caller's profile, query timeout) or its landed copy."""
+    if database is None:
+        return table(spark, folder, name)
+    return read_jdbc(spark, query_options(database, f"SELECT * FROM {name}"))
+
+
+def scalar_lookup(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Every click with the least live path of the page catalog (queried once)."""
+    if database is None:
+        value = lk.smallest_live_path(table(spark, folder, PAGE_CATALOG))
+    else:
+        value = read_jdbc(spark, query_options(database, SMALLEST_LIVE_PATH_QUERY))
+    return lk.scalar_lookup(clicks(spark, folder), value).select("src_partition", "src_offset", "result")
+
+
+def keyed_lookup(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    catalog = lookup_table(spark, folder, PAGE_CATALOG, database)
     return lk.keyed_lookup(clicks(spark, folder), catalog).select(
         "src_partition", "src_offset", "page", "page_id", "section_id", "title")
 
 
-def chained_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = table(spark, folder, PAGE_CATALOG)
-    sect = table(spark, folder, SITE_SECTIONS)
+def chained_lookup(spark: SparkSession, folder: str, catalog_db: Database | None = None,
+                   sections_db: Database | None = None) -> DataFrame:
+    catalog = lookup_table(spark, folder, PAGE_CATALOG, catalog_db)
+    sect = lookup_table(spark, folder, SITE_SECTIONS, sections_db)
     return lk.chained_lookup(clicks(spark, folder), catalog, sect).select(
         "src_partition", "src_offset", "page", "section_id", "section_name", "owner_team")
 

@@ -18,7 +18,9 @@ from clickpulse.streaming import click_count as cc
 from clickpulse.streaming import lookup, offset_histogram, word_count
 from clickpulse.streaming.runner import run_to_end
 from clickpulse.streaming.upsert import ADD, merger, read_keyed_table
-from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS, read_table
+from clickpulse.plans.lookups import lookup_table
+from clickpulse.sources.jdbc import Database
+from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS
 
 STATISTICS_COLUMNS = ("window_start", "window_end", "page", "click_count")
 
@@ -83,11 +85,18 @@ def run_upsert_window_statistics(stream: DataFrame, table: str, checkpoint: str)
     run_to_end(valid.writeStream.foreachBatch(merge_counts), checkpoint)
 
 
-def lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_job(spark: SparkSession, folder: str, catalog_db: Database | None = None,
+               sections_db: Database | None = None) -> DataFrame:
+    """Every click with its section name, looked up per micro-batch; printed lines are written too.
+
+    With database profiles, both tables are queried over JDBC (with the
+    profiles' query timeout) once per micro-batch; otherwise the landed
+    copies are read.
+    """
     root = work_path(spark, "lookup_job")
     lookup.run_lookup_job(_topic(spark, folder),
-                          lambda: read_table(spark, folder, PAGE_CATALOG),
-                          lambda: read_table(spark, folder, SITE_SECTIONS),
+                          lambda: lookup_table(spark, folder, PAGE_CATALOG, catalog_db),
+                          lambda: lookup_table(spark, folder, SITE_SECTIONS, sections_db),
                           root, f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/rows").select("src_partition", "src_offset", "page", "result")
 

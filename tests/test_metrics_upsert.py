@@ -67,3 +67,14 @@ def test_positions_lag_and_rewinds(spark):
     assert lag == {("g", 0): (2_000_003, 8), ("g", 1): (9, 4), ("h", 0): (2_000_003, 3)}
     rewinds = [(r["from_offset"], r["to_offset"]) for r in offset_rewinds(commits).collect()]
     assert rewinds == [(30, 20)]
+
+
+def test_starting_offsets_resume_the_group(spark):
+    import datetime as dt
+    import json
+    from clickpulse.operators.consumers import starting_offsets
+    t = [dt.datetime(2024, 5, 6, 0, m) for m in range(3)]
+    commits = spark.createDataFrame([
+        ("g", "t", 0, 10, t[0], None), ("g", "t", 0, 7, t[1], "reset"), ("g", "t", 1, 4, t[2], None),
+        ("g", "other", 0, 99, t[2], None), ("h", "t", 0, 50, t[2], None)], COMMITS)
+    assert json.loads(starting_offsets(commits, "t", "g")) == {"t": {"0": 7, "1": 4}}
