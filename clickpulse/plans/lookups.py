@@ -11,6 +11,10 @@ from clickpulse.operators import page_stats, sections
 from clickpulse.plans.common import clicks, table
 from clickpulse.sources.jdbc import (LIVE_PAGES_QUERY, Database, partitioned_table_options,
                                      query_options, read_jdbc)
+from clickpulse.schemas import CATALOG_CHANGES_SCHEMA
+from clickpulse.session import work_path
+from clickpulse.streaming.catalog_sync import CATALOG_COLUMNS, run_catalog_sync
+from clickpulse.streaming.upsert import read_keyed_table
 from clickpulse.tables import CATALOG_CHANGES, PAGE_CATALOG, SITE_SECTIONS
 
 
@@ -75,7 +79,18 @@ def catalog_db_scan(spark: SparkSession, folder: str, database: Database | None
 
 
 def catalog_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.apply_changes(table(spark, folder, PAGE_CATALOG), table(spark, folder, CATALOG_CHANGES))
+    """The current catalog after the change capture stream is upserted into it.
+
+    The landed change files are read as a stream; each micro-batch is merged
+    into the catalog table (see ``clickpulse.streaming.catalog_sync``), and
+    the final table version is returned.
+    """
+    root = work_path(spark, "catalog_apply_changes")
+    changes = (spark.readStream.schema(CATALOG_CHANGES_SCHEMA)
+               .parquet(f"{folder.rstrip('/')}/{CATALOG_CHANGES}*.parquet"))
+    run_catalog_sync(changes, lambda: table(spark, folder, PAGE_CATALOG), f"{root}/change_log",
+                     f"{root}/catalog", f"{root}/_checkpoint")
+    return read_keyed_table(spark, f"{root}/catalog").select(*CATALOG_COLUMNS)
 
 
 def catalog_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:

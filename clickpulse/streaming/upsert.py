@@ -42,6 +42,11 @@ def read_keyed_table(spark: SparkSession, table: str, before: int | None = None)
     return spark.read.parquet(f"{table}/{_PREFIX}{versions[-1]}")
 
 
+def write_version(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df`` as version ``batch_id`` of ``table`` (overwriting a partial earlier attempt)."""
+    df.write.mode("overwrite").parquet(f"{table}/{_PREFIX}{batch_id}")
+
+
 def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
                 values: Sequence[str], rule: str = ADD) -> None:
     """Merge one micro-batch into the keyed table as version ``batch_id``."""
@@ -62,7 +67,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str]
         merged = kept.unionByName(incoming)
     else:
         raise ValueError(f"unknown merge rule {rule!r}")
-    merged.write.mode("overwrite").parquet(f"{table}/{_PREFIX}{batch_id}")
+    write_version(merged, table, batch_id)
 
 
 def merger(table: str, keys: Sequence[str], values: Sequence[str], rule: str = ADD):

@@ -44,3 +44,23 @@ def test_asof_lookup_sees_the_catalog_of_the_click_time(spark):
         "src_partition int, src_offset long, page string, event_ts timestamp")
     got = {r["src_offset"]: (r["page_id"], r["section_id"]) for r in asof_lookup(clicks, snapshot, changes).collect()}
     assert got == {1: (1, 10), 2: (None, None), 3: (2, 21), 4: (2, 21), 5: (1, 10), 6: (None, None)}
+
+
+def test_change_stream_upsert_matches_the_fold_and_tolerates_replay(spark, scratch, sf001):
+    from pyspark.sql import functions as F
+    from clickpulse.streaming.catalog_sync import sync_batch
+    from clickpulse.streaming.upsert import read_keyed_table
+    snapshot = spark.read.parquet(f"{sf001}/page_catalog.parquet")
+    changes = spark.read.parquet(f"{sf001}/catalog_changes.parquet")
+    # Batches in capture order, so change ids arrive out of order across batches.
+    cuts = changes.select(F.percentile_approx("captured_ts", [0.3, 0.7]).alias("c")).first()["c"]
+    parts = [changes.where(F.col("captured_ts") <= cuts[0]),
+             changes.where((F.col("captured_ts") > cuts[0]) & (F.col("captured_ts") <= cuts[1])),
+             changes.where(F.col("captured_ts") > cuts[1])]
+    log, catalog = f"{scratch}/log", f"{scratch}/catalog"
+    for batch_id, part in enumerate(parts):
+        sync_batch(part, batch_id, snapshot, log, catalog)
+    sync_batch(parts[2], 2, snapshot, log, catalog)  # replay of the last batch
+    got = read_keyed_table(spark, catalog)
+    expected = apply_changes(snapshot, changes)
+    assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
