@@ -27,6 +27,20 @@ SESSION_DEFAULTS = {
 }
 
 
+#: Settings for large clusters, to pass as ``extra`` to :func:`build_session`:
+#: big scan splits, adaptive partition sizing and skew splitting, and the
+#: RocksDB state store for streams with many keys (word counts, histograms).
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "clickpulse",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
