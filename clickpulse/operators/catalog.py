@@ -16,11 +16,15 @@ owns each path when, one row per click.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.functions.worker import ship_by_value
 from clickpulse.operators.lookups import bounded_broadcast
 
+ship_by_value(__name__)
+
 FIELDS = ("path", "section_id", "title")
 _BASE_ID = -1  # sequence number of the snapshot row, before every change
 
@@ -86,23 +90,64 @@ def catalog_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Each page's state over time: ``page_id, path, section_id, valid_from, valid_to``.
 
     The state at time t applies exactly the changes with ``change_ts <= t``,
-    in ``change_id`` order.  Change ids rise with change time, so the states
-    are the prefixes of each page's changes, cut after each group of equal
-    change times.  ``valid_from`` is null for the snapshot state (valid
-    before every change); ``valid_to`` is null for the current state.  Only
-    states in which the page exists are returned.
+    in ``change_id`` order.  Where a page's change times rise with its change
+    ids, its states are the prefixes of its changes, cut after each group of
+    equal change times, and come from window frames.  A page whose change
+    times go backwards is folded again at each of its change times (its
+    history is small) by an exact per-page fold.  ``valid_from`` is null for
+    the snapshot state (valid before every change); ``valid_to`` is null for
+    the current state.  Only states in which the page exists are returned.
     """
     events = _events(snapshot.select("page_id", *FIELDS), changes)
-    upto = Window.partitionBy("page_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    states = _fold(events, upto)
+    ordered = Window.partitionBy("page_id").orderBy("seq")
+    backwards = (events.withColumn("_prev_ts", F.lag("change_ts").over(ordered))
+                 .where(F.col("_prev_ts") > F.col("change_ts"))
+                 .select("page_id").distinct())
+    in_order = events.join(backwards, "page_id", "left_anti")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    states = _fold(in_order, upto)
     # Keep the state after the last change of each change time.
     by_time = Window.partitionBy("page_id", "change_ts").orderBy(F.col("seq").desc())
     cut = states.withColumn("_r", F.row_number().over(by_time)).where(F.col("_r") == 1)
-    ordered = Window.partitionBy("page_id").orderBy("seq")
     timeline = cut.select("page_id", "exists", "path", "section_id",
                           F.col("change_ts").alias("valid_from"),
                           F.lead("change_ts").over(ordered).alias("valid_to"))
-    return timeline.where(F.col("exists")).drop("exists")
+    refolded = (events.join(backwards, "page_id", "left_semi")
+                .groupBy("page_id").applyInPandas(_fold_at_each_time, _VERSION_SCHEMA))
+    return (timeline.where(F.col("exists")).drop("exists")
+            .unionByName(refolded))
+
+
+_VERSION_SCHEMA = "page_id long, path string, section_id int, valid_from timestamp, valid_to timestamp"
+
+
+def _fold_at_each_time(events: pd.DataFrame) -> pd.DataFrame:
+    """Exact states of one page at each of its change times (for out-of-order change times)."""
+    events = events.sort_values("seq")
+    base = events[events["seq"] == _BASE_ID]
+    changes = events[events["seq"] != _BASE_ID]
+    times = sorted(pd.Timestamp(t) for t in changes["change_ts"].dropna().unique())
+    rows = []
+    bounds = [None, *times]
+    for i, start in enumerate(bounds):
+        applied = changes if start is None else changes[changes["change_ts"] <= start]
+        if start is None:
+            applied = changes.iloc[0:0]
+        exists, values = (True, dict(base.iloc[0][list(FIELDS)])) if len(base) else (False, {})
+        for _, ch in applied.iterrows():
+            if ch["op"] == "insert":
+                exists, values = True, {f: ch[f] for f in FIELDS}
+            elif ch["op"] == "delete":
+                exists = False
+            elif ch["op"] == "update" and exists:
+                values.update({f: ch[f] for f in FIELDS if pd.notna(ch[f])})
+        end = bounds[i + 1] if i + 1 < len(bounds) else None
+        if exists:
+            rows.append({"page_id": events["page_id"].iat[0], "path": values.get("path"),
+                         "section_id": values.get("section_id"), "valid_from": start, "valid_to": end})
+    out = pd.DataFrame(rows, columns=["page_id", "path", "section_id", "valid_from", "valid_to"])
+    return out.astype({"page_id": "int64", "section_id": "Int32",
+                       "valid_from": "datetime64[ns]", "valid_to": "datetime64[ns]"})
 
 
 def path_owners(versions: DataFrame) -> DataFrame:
@@ -147,9 +192,10 @@ def asof_lookup(clicks: DataFrame, snapshot: DataFrame, changes: DataFrame) -> D
     broadcast; the join is an equi-join on path with a time-range condition,
     so the clicks are never shuffled when the timeline is broadcast.
     """
-    # The timeline is catalog-sized: materialize it once (cutting its
-    # lineage) before its size is checked and it is joined.
-    owners = path_owners(catalog_versions(snapshot, changes)).withColumnRenamed("path", "page")
+    # Versions and the owner timeline are catalog-sized: each is materialized
+    # once (cutting its lineage) before it is reused, size-checked and joined.
+    versions = catalog_versions(snapshot, changes).checkpoint(eager=True)
+    owners = path_owners(versions).withColumnRenamed("path", "page")
     owners = bounded_broadcast(owners.checkpoint(eager=True))
     in_range = ((owners["valid_from"].isNull() | (clicks["event_ts"] >= owners["valid_from"]))
                 & (owners["valid_to"].isNull() | (clicks["event_ts"] < owners["valid_to"])))

@@ -64,3 +64,21 @@ def test_change_stream_upsert_matches_the_fold_and_tolerates_replay(spark, scrat
     got = read_keyed_table(spark, catalog)
     expected = apply_changes(snapshot, changes)
     assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_asof_lookup_with_change_times_out_of_id_order(spark):
+    # Made-up history: change 302 happened before change 301 although its id is higher.
+    snapshot = spark.createDataFrame([(1, "/a", 10, "A")], SNAPSHOT)
+    changes = spark.createDataFrame([
+        (301, 1, "update", "/b", None, None, ts(20), ts(20)),
+        (302, 1, "update", "/c", 12, None, ts(10), ts(21)),
+        (303, 1, "delete", None, None, None, ts(30), ts(30)),
+    ], CHANGES)
+    clicks = spark.createDataFrame(
+        [(0, i, p, ts(m)) for i, (p, m) in enumerate([("/a", 5), ("/c", 15), ("/a", 15), ("/b", 25),
+                                                       ("/c", 25), ("/b", 35), ("/a", 35)])],
+        "src_partition int, src_offset long, page string, event_ts timestamp")
+    got = {r["src_offset"]: (r["page_id"], r["section_id"]) for r in asof_lookup(clicks, snapshot, changes).collect()}
+    # t=15: only 302 applies -> /c, 12.  t=25: 301 then 302 -> /c, 12 (302 has the higher id).  t=35: deleted.
+    assert got == {0: (1, 10), 1: (1, 12), 2: (None, None), 3: (None, None), 4: (1, 12),
+                   5: (None, None), 6: (None, None)}
