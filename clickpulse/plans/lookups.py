@@ -9,10 +9,10 @@ from clickpulse.operators import catalog as cat
 from clickpulse.operators import lookups as lk
 from clickpulse.operators import page_stats, sections
 from clickpulse.plans.common import clicks, table
+from clickpulse.session import work_path
+from clickpulse.sources.catalog import catalog_changes_stream
 from clickpulse.sources.jdbc import (LIVE_PAGES_QUERY, Database, partitioned_table_options,
                                      query_options, read_jdbc)
-from clickpulse.schemas import CATALOG_CHANGES_SCHEMA
-from clickpulse.session import work_path
 from clickpulse.streaming.catalog_sync import CATALOG_COLUMNS, run_catalog_sync
 from clickpulse.streaming.upsert import read_keyed_table
 from clickpulse.tables import CATALOG_CHANGES, PAGE_CATALOG, SITE_SECTIONS
@@ -86,9 +86,7 @@ def catalog_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     the final table version is returned.
     """
     root = work_path(spark, "catalog_apply_changes")
-    changes = (spark.readStream.schema(CATALOG_CHANGES_SCHEMA)
-               .parquet(f"{folder.rstrip('/')}/{CATALOG_CHANGES}*.parquet"))
-    run_catalog_sync(changes, lambda: table(spark, folder, PAGE_CATALOG), f"{root}/change_log",
+    run_catalog_sync(catalog_changes_stream(spark, folder), lambda: table(spark, folder, PAGE_CATALOG), f"{root}/change_log",
                      f"{root}/catalog", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/catalog").select(*CATALOG_COLUMNS)
 
