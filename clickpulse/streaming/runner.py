@@ -36,6 +36,19 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = Non
     return query
 
 
+def run_all_to_end(writers: list[tuple[DataStreamWriter, str]]) -> list[StreamingQuery]:
+    """Start several queries (each with its own checkpoint) together and wait for all of them."""
+    queries = [start(writer, checkpoint) for writer, checkpoint in writers]
+    failures = []
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            failures.append(f"{query.id}: {query.exception()}")
+    if failures:
+        raise RuntimeError("streaming queries failed: " + "; ".join(failures))
+    return queries
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
