@@ -62,7 +62,7 @@ def stage_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     observation = Observation("stage_record_counts")
     observed = metrics.observe_stages(decoded(spark, folder), observation)
-    observed.write.mode("overwrite").parquet(work_path(spark, "stage_record_counts"))
+    observed.write.parquet(work_path(spark, "stage_record_counts"))
     return metrics.stage_rows(spark, observation.get)
 
 

@@ -98,7 +98,7 @@ def lookup_job(spark: SparkSession, folder: str, catalog_db: Database | None = N
                           lambda: lookup_table(spark, folder, PAGE_CATALOG, catalog_db),
                           lambda: lookup_table(spark, folder, SITE_SECTIONS, sections_db),
                           root, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/rows").select("src_partition", "src_offset", "page", "result")
+    return lookup.read_results(spark, root).select("src_partition", "src_offset", "page", "result")
 
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:

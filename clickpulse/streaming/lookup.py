@@ -3,8 +3,9 @@
 Each micro-batch of clicks is joined to the lookup tables (stream-static
 left joins), so the tables are read once per batch, not once per click, and
 a change in a table is picked up by the next batch.  Each batch writes its
-rows and their printed lines under its batch id, overwriting on replay, so
-a restart neither loses nor repeats output.
+rows and their printed lines into a new attempt folder under its batch id;
+readers take one complete attempt per batch, so a restart neither loses nor
+repeats output.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.decode import decode_clicks
 from clickpulse.operators.lookups import chained_lookup
-from clickpulse.streaming.runner import run_to_end
+from clickpulse.streaming.runner import list_children, run_to_end
+from clickpulse.streaming.upsert import complete_attempt, write_attempt
 
 
 def lookup_results(clicks: DataFrame, catalog: DataFrame, sections: DataFrame) -> DataFrame:
@@ -31,6 +33,13 @@ def printed(results: DataFrame) -> DataFrame:
                           .alias("line"))
 
 
+def read_results(spark, output: str) -> DataFrame:
+    """The rows the job wrote: one complete attempt per micro-batch."""
+    paths = [p for p in (complete_attempt(spark, f"{output}/rows/{name}")
+                         for name in sorted(list_children(spark, f"{output}/rows"))) if p]
+    return spark.read.parquet(*paths)
+
+
 def run_lookup_job(topic_stream: DataFrame, catalog: Callable[[], DataFrame],
                    sections: Callable[[], DataFrame], output: str, checkpoint: str) -> None:
     """Enrich every valid click; ``catalog()`` and ``sections()`` read the lookup tables."""
@@ -39,8 +48,8 @@ def run_lookup_job(topic_stream: DataFrame, catalog: Callable[[], DataFrame],
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         results = lookup_results(batch, catalog(), sections()).persist()
         try:
-            results.write.mode("overwrite").parquet(f"{output}/rows/batch={batch_id}")
-            printed(results).write.mode("overwrite").text(f"{output}/lines/batch={batch_id}")
+            write_attempt(printed(results), f"{output}/lines/batch={batch_id}", fmt="text")
+            write_attempt(results, f"{output}/rows/batch={batch_id}")
         finally:
             results.unpersist()
 

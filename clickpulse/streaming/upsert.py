@@ -2,10 +2,11 @@
 
 The table is a folder of versions, ``<table>/version=<batch id>``.  Merging
 batch ``b`` reads the newest complete version older than ``b``, merges the
-batch into it (a full outer join on the key) and writes version ``b``.  A
-batch that is replayed after a failure rebuilds the same version from the
-same inputs and overwrites it, so nothing is counted twice.  Readers take
-the newest complete version.
+batch into it (a full outer join on the key) and writes version ``b``.  Each
+attempt writes its own folder below the version and nothing is overwritten
+or deleted; a batch replayed after a failure rebuilds the same content from
+the same inputs, and readers take the first complete attempt of the newest
+complete version, so nothing is counted twice.
 
 Two merge rules are offered: ``add`` adds a batch's values to the stored
 ones (per-batch counts), ``replace`` overwrites stored rows by key (the
@@ -14,6 +15,7 @@ running totals a streaming aggregation emits in update mode).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +26,45 @@ from clickpulse.streaming.runner import exists, list_children
 ADD = "add"
 REPLACE = "replace"
 _PREFIX = "version="
+_ATTEMPT = "attempt="
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    done = []
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt below ``folder`` whose write completed, or None."""
+    for name in sorted(list_children(spark, folder)):
+        if name.startswith(_ATTEMPT) and exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
+def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``df`` into a new attempt folder below ``folder``; return its path."""
+    path = f"{folder}/{_ATTEMPT}{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    return path
+
+
+def _versions(spark: SparkSession, table: str) -> dict[int, str]:
+    done = {}
     for name in list_children(spark, table):
-        if name.startswith(_PREFIX) and exists(spark, f"{table}/{name}/_SUCCESS"):
-            done.append(int(name[len(_PREFIX):]))
-    return sorted(done)
+        if name.startswith(_PREFIX):
+            attempt = complete_attempt(spark, f"{table}/{name}")
+            if attempt:
+                done[int(name[len(_PREFIX):])] = attempt
+    return done
 
 
 def read_keyed_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """Newest complete version (older than ``before`` if given), or None."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
+    versions = {v: p for v, p in _versions(spark, table).items() if before is None or v < before}
     if not versions:
         return None
-    return spark.read.parquet(f"{table}/{_PREFIX}{versions[-1]}")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` as version ``batch_id`` of ``table`` (overwriting a partial earlier attempt)."""
-    df.write.mode("overwrite").parquet(f"{table}/{_PREFIX}{batch_id}")
+    """Write ``df`` as a new attempt of version ``batch_id`` of ``table``."""
+    write_attempt(df, f"{table}/{_PREFIX}{batch_id}")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
