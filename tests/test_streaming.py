@@ -99,3 +99,33 @@ def test_offset_histogram_stream_equals_table_form_across_batches(spark, scratch
     got = read_keyed_table(spark, f"{scratch}/stats")
     expected = recent_offset_stats(valid_clicks(topic))
     assert compare.diff(compare.spark_rows(expected), compare.spark_rows(got.select(*expected.columns))) == ""
+
+
+def test_live_job_runs_until_stopped(spark, scratch):
+    from clickpulse.sources.topic import topic_stream
+    from clickpulse.streaming.click_count import run_click_count_job
+    source = f"{scratch}/topic"
+    land_topic(synthetic_clicks(spark, 12000), source, "click_topic-0001.parquet")
+    paths = ClickCountPaths(f"{scratch}/out")
+    queries = run_click_count_job(lambda: topic_stream(spark, source), paths, live=True)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert all(q.isActive for q in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    rows = read_statistics(spark, paths).collect()
+    assert len(rows) == 6 and {r["click_count"] for r in rows} == {1000}
+
+
+def test_processing_time_counts_on_the_wall_clock(spark, scratch, odd):
+    from clickpulse.operators.decode import valid_clicks
+    from clickpulse.sources.topic import read_topic, topic_stream
+    from clickpulse.streaming.click_count import run_processing_time_job
+    from clickpulse.streaming.upsert import read_keyed_table
+    run_processing_time_job(topic_stream(spark, odd), f"{scratch}/table", f"{scratch}/checkpoint", arrival_col=None)
+    table = read_keyed_table(spark, f"{scratch}/table")
+    total = table.agg(F.sum("click_count")).first()[0]
+    assert total == valid_clicks(read_topic(spark, odd)).count()
+    assert table.select("window_start", "page").distinct().count() == table.count()
