@@ -21,6 +21,7 @@ def processing_time_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per page per UTC hour of event time."""
     return win.window_counts(clicks(spark, folder), duration="1 hour")
 
 
@@ -35,58 +36,72 @@ def dedup_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per page over the whole topic, repeats included."""
     return win.page_counts(clicks(spark, folder))
 
 
 def page_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per page with first and last event time and first arrival."""
     return page_stats.first_last_seen(clicks(spark, folder, keep=("log_ts",)))
 
 
 def top_pages_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most clicked pages of each 15-second window, ranked."""
     return page_stats.top_pages_per_window(click_counts(spark, folder))
 
 
 def window_count_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's window count with its count one window earlier and the change."""
     return page_stats.window_count_deltas(click_counts(spark, folder))
 
 
 def peak_window_per_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's busiest 15-second window (earliest on ties)."""
     return page_stats.peak_window_per_page(click_counts(spark, folder))
 
 
 def window_count_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows more than five MADs away from their page's median count."""
     return page_stats.window_count_outliers(click_counts(spark, folder))
 
 
 def running_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid click numbered within its page in event-time order."""
     return page_stats.running_page_counts(clicks(spark, folder))
 
 
 def longest_page_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's longest gap between neighbouring distinct click times."""
     return page_stats.longest_page_silence(clicks(spark, folder))
 
 
 def recent_offset_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequence-number statistics of each page's latest 500 clicks, with the all-time count."""
     return metrics.recent_offset_stats(clicks(spark, folder))
 
 
 def late_click_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks a 200 ms watermark drops, replayed over the topic in arrival order."""
     return lateness.late_clicks(clicks(spark, folder, keep=("log_ts",)))
 
 
 def watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per arrival minute and the watermark reached by the minute's end."""
     return lateness.watermark_trace(decoded(spark, folder, keep=("log_ts",)))
 
 
 def disorder_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition, the clicks behind an earlier click's event time, and their share."""
     return lateness.disorder_by_partition(clicks(spark, folder))
 
 
 def partition_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition event-time progress and which partitions hold the watermark back."""
     return lateness.partition_watermarks(clicks(spark, folder))
 
 
 def arrival_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition arrival-delay count, range, median, p99 and count over 200 ms."""
     return lateness.arrival_delay_stats(clicks(spark, folder, keep=("log_ts",)))
 
 

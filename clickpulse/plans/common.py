@@ -11,10 +11,12 @@ from clickpulse.tables import read_table
 
 
 def topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed topic, spread over the cores when the scan is thin."""
     return read_topic(spark, folder)
 
 
 def decoded(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message of the landed topic decoded, with ``keep`` envelope columns."""
     return decode_clicks(read_topic(spark, folder), keep=keep)
 
 
@@ -24,6 +26,7 @@ def clicks(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> Data
 
 
 def table(spark: SparkSession, folder: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
+    """One landed table, optionally spread on a unique key."""
     return read_table(spark, folder, name, spread_by=spread_by)
 
 

@@ -30,6 +30,7 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid messages per rejection reason."""
     return dec.reject_reason_counts(topic(spark, folder))
 
 
@@ -51,6 +52,7 @@ def encode_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages repeating an earlier message's bytes, pointed at the first copy."""
     return topic_stats.retry_duplicates(clicks(spark, folder, keep=("payload",)))
 
 
@@ -67,16 +69,20 @@ def stage_record_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_rate_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and valid clicks per arrival second."""
     return topic_stats.ingest_rate_per_second(decoded(spark, folder, keep=("log_ts",)))
 
 
 def reject_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, rejections and the rejected share per arrival hour."""
     return topic_stats.reject_rate_by_hour(decoded(spark, folder, keep=("log_ts",)))
 
 
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-partition size, offset and arrival ranges, null payloads and keyed messages."""
     return topic_stats.partition_summary(topic(spark, folder))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of offsets missing inside each partition."""
     return topic_stats.offset_gaps(topic(spark, folder))

@@ -38,6 +38,7 @@ def scalar_lookup(spark: SparkSession, folder: str, database: Database | None =
 
 
 def keyed_lookup(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Every valid click with its page's catalog row (nulls when the path is unknown)."""
     catalog = lookup_table(spark, folder, PAGE_CATALOG, database)
     return lk.keyed_lookup(clicks(spark, folder), catalog).select(
         "src_partition", "src_offset", "page", "page_id", "section_id", "title")
@@ -45,6 +46,7 @@ def keyed_lookup(spark: SparkSession, folder: str, database: Database | None = N
 
 def chained_lookup(spark: SparkSession, folder: str, catalog_db: Database | None = None,
                    sections_db: Database | None = None) -> DataFrame:
+    """Every valid click with its catalog section and that section's name and owner."""
     catalog = lookup_table(spark, folder, PAGE_CATALOG, catalog_db)
     sect = lookup_table(spark, folder, SITE_SECTIONS, sections_db)
     return lk.chained_lookup(clicks(spark, folder), catalog, sect).select(
@@ -52,10 +54,12 @@ def chained_lookup(spark: SparkSession, folder: str, catalog_db: Database | None
 
 
 def unknown_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicked pages that have no catalog row, with their traffic."""
     return page_stats.unknown_pages(clicks(spark, folder), table(spark, folder, PAGE_CATALOG))
 
 
 def section_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per catalog section per 15-second window."""
     return lk.section_window_counts(clicks(spark, folder), table(spark, folder, PAGE_CATALOG)).select(
         "window_start", "window_end", "section_id", "click_count")
 
@@ -92,11 +96,13 @@ def catalog_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid click with the page owning its path at the click's event time."""
     return cat.asof_lookup(clicks(spark, folder), table(spark, folder, PAGE_CATALOG),
                            table(spark, folder, CATALOG_CHANGES))
 
 
 def section_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every section with each of its ancestors and the distance."""
     return sections.section_ancestry(table(spark, folder, SITE_SECTIONS))
 
 

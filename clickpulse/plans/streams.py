@@ -40,6 +40,7 @@ def run_click_count(spark: SparkSession, source_folder: str, paths: cc.ClickCoun
 
 
 def read_statistics(spark: SparkSession, paths: cc.ClickCountPaths) -> DataFrame:
+    """The window statistics the click count job has written."""
     return spark.read.parquet(paths.statistics).select(*STATISTICS_COLUMNS)
 
 
@@ -51,6 +52,7 @@ def click_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive of every valid click, written exactly once by event date."""
     paths = cc.ClickCountPaths(work_path(spark, "click_archive_job"))
     cc.run_archive_job(_topic(spark, folder), paths)
     return spark.read.parquet(paths.archive).select(
@@ -58,6 +60,7 @@ def click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_count_processing_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-time window counts kept in a keyed table by a stream."""
     root = work_path(spark, "click_count_processing_time_job")
     cc.run_processing_time_job(_topic(spark, folder), f"{root}/statistics", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/statistics").select(*STATISTICS_COLUMNS)
@@ -102,12 +105,14 @@ def lookup_job(spark: SparkSession, folder: str, catalog_db: Database | None = N
 
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts over the text stream, kept in keyed state."""
     root = work_path(spark, "word_count_stream")
     word_count.run_word_count_stream(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/counts").select("line_id", "pos", "word", "n")
 
 
 def hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per arrival hour and word, kept in a keyed table by a stream."""
     root = work_path(spark, "hourly_word_counts")
     word_count.run_hourly_word_counts(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/counts").select("window_start", "word", "n")

@@ -17,27 +17,33 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of the text feed with its line and position."""
     return w.tokenize_lines(_lines(spark, folder))
 
 
 def word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each word over the text feed."""
     return w.word_totals(w.tokenize_lines(_lines(spark, folder)))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most frequent words, ranked."""
     return w.top_words(word_totals(spark, folder))
 
 
 def word_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Word totals per source channel."""
     tokens = w.tokenize_lines(_lines(spark, folder), keep=("source",))
     return w.word_totals(tokens, by=("source",)).select("source", "word", "n")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts held by two or more lines, with the count and the first line id."""
     return w.repeated_lines(_lines(spark, folder))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct words of the text feed."""
     tokens = w.tokenize_lines(_lines(spark, folder))
     return tokens.agg(sketches.approx_distinct(F.col("word")).alias("distinct_words"))
 
@@ -54,4 +60,5 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_print(spark: SparkSession, folder: str) -> DataFrame:
+    """The printed ``(word,n)`` line of every running count."""
     return w.print_lines(word_count_job(spark, folder))

@@ -11,6 +11,7 @@ from clickpulse.tables import TEXT_LINES, read_table
 
 
 def read_text_lines(spark: SparkSession, folder: str, name: str = TEXT_LINES) -> DataFrame:
+    """Batch read of the text feed, spread on ``line_id`` when the scan is thin."""
     return read_table(spark, folder, name, spread_by=("line_id",))
 
 

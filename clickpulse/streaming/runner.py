@@ -65,5 +65,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists (any Hadoop file system)."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

@@ -47,6 +47,7 @@ def running_word_counts_stream(lines_stream: DataFrame) -> DataFrame:
 
 
 def run_word_count_stream(lines_stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Run the running word count to the end of the input into a Parquet folder."""
     run_to_end(sinks.parquet_sink(running_word_counts_stream(lines_stream), output), checkpoint)
 
 

@@ -21,6 +21,7 @@ CATALOG_CHANGES = "catalog_changes"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a landed table in a deployment folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
