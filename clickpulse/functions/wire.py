@@ -188,3 +188,8 @@ def statistics_message_key(window_start: Column, page: Column) -> Column:
     Topic sinks deliver at least once; readers drop repeats by this key.
     """
     return F.encode(F.concat(F.unix_millis(window_start).cast("string"), F.lit("|"), page), "UTF-8")
+
+
+def archive_message_key(src_partition: Column, src_offset: Column) -> Column:
+    """Deterministic key ``<partition>:<offset>`` of an archived click, as bytes."""
+    return F.encode(F.concat(src_partition.cast("string"), F.lit(":"), src_offset.cast("string")), "UTF-8")

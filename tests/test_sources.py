@@ -32,3 +32,18 @@ def test_synthetic_clicks_follow_the_generator_rule(spark):
             .select("seq", "page", F.unix_millis("event_ts").alias("ms")).collect()}
     assert rows[0] == ("/help", 0) and rows[5] == ("/news", 0) and rows[6] == ("/help", 15)
     assert rows[5999] == ("/news", 14985) and rows[6000] == ("/help", 15000)
+
+
+def test_click_count_writers_can_target_topics(spark, scratch, odd):
+    from clickpulse.sources.topic import topic_stream
+    from clickpulse.streaming.click_count import ClickCountPaths, TopicTargets, click_count_writers
+    writers = click_count_writers(lambda: topic_stream(spark, odd), ClickCountPaths(scratch),
+                                  topics=TopicTargets("broker:9092", "output", "click-archive"))
+    assert [name for name, _ in writers] == ["statistics", "archive", "quarantine"]
+
+
+def test_archive_key_is_partition_and_offset(spark):
+    from clickpulse.functions.wire import archive_message_key
+    row = spark.createDataFrame([(3, 42)], "p int, o long").select(
+        archive_message_key(F.col("p"), F.col("o")).cast("string").alias("k")).first()
+    assert row["k"] == "3:42"
