@@ -17,7 +17,7 @@ from clickpulse.sources.jdbc import Database
 from clickpulse.sources.text import text_lines_stream
 from clickpulse.sources.topic import topic_stream
 from clickpulse.streaming import click_count as cc
-from clickpulse.streaming import lookup, offset_histogram, word_count
+from clickpulse.streaming import heavy_hitters, lookup, offset_histogram, word_count
 from clickpulse.streaming.runner import run_to_end
 from clickpulse.streaming.upsert import ADD, merger, read_keyed_table
 from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS
@@ -126,3 +126,11 @@ def recent_offset_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_keyed_table(spark, f"{root}/stats").select(
         "page", "n_total", "n", "min_seq", "max_seq", "mean_seq", "stddev_seq",
         "p50", "p75", "p95", "p98", "p99", "p999")
+
+
+def heavy_hitter_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with at least 1% of valid clicks, tracked over the topic stream in bounded state."""
+    root = work_path(spark, "heavy_hitter_pages_stream")
+    valid = decode_clicks(_topic(spark, folder)).where(F.col("error").isNull()).select("page")
+    heavy_hitters.run_heavy_hitters(valid, "page", f"{root}/heavy", f"{root}/_checkpoint", share=0.01)
+    return read_keyed_table(spark, f"{root}/heavy").select("page", F.col("est_count").alias("est_clicks"))

@@ -59,3 +59,24 @@ def test_sketch_expressions(spark):
                  enumerate(approx_quantiles_bigint(F.col("x"), (0.5,)))]).first()
     assert abs(row["d"] - 5000) <= 250
     assert abs(row["q0"] - 2500) <= 100
+
+
+def test_heavy_hitters_over_a_stream_of_batches(spark, scratch):
+    from clickpulse.streaming.heavy_hitters import run_heavy_hitters
+    from clickpulse.streaming.upsert import read_keyed_table
+    # Made-up skewed page stream landed as three files.
+    source = f"{scratch}/pages"
+    for i in range(3):
+        spark.range(i * 20000, (i + 1) * 20000, numPartitions=6).select(
+            F.when(F.col("id") % 4 == 0, F.lit("/hot")).otherwise(
+                F.concat(F.lit("/p"), (F.col("id") % (50 + 400 * i)).cast("string"))).alias("page")
+        ).write.parquet(f"{source}/pages-{i}.parquet")
+    stream = spark.readStream.schema("page string").parquet(f"{source}/pages-*.parquet")
+    run_heavy_hitters(stream, "page", f"{scratch}/heavy", f"{scratch}/checkpoint", share=0.01, k=300)
+    got = {r["page"]: r["est_count"] for r in read_keyed_table(spark, f"{scratch}/heavy").collect()}
+    all_rows = spark.read.parquet(f"{source}/pages-*.parquet")
+    n = all_rows.count()
+    exact = {r["page"]: r["count"] for r in all_rows.groupBy("page").count().collect()}
+    assert {p for p, f in exact.items() if f >= 0.01 * n} <= set(got)
+    for page, est in got.items():
+        assert exact[page] <= est <= exact[page] + n / 301
