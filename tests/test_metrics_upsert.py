@@ -78,3 +78,15 @@ def test_starting_offsets_resume_the_group(spark):
         ("g", "t", 0, 10, t[0], None), ("g", "t", 0, 7, t[1], "reset"), ("g", "t", 1, 4, t[2], None),
         ("g", "other", 0, 99, t[2], None), ("h", "t", 0, 50, t[2], None)], COMMITS)
     assert json.loads(starting_offsets(commits, "t", "g")) == {"t": {"0": 7, "1": 4}}
+
+
+def test_replayed_batch_output_is_read_once(spark, scratch):
+    from clickpulse.streaming.lookup import read_results
+    from clickpulse.streaming.upsert import write_attempt
+    rows = spark.createDataFrame([(0, 1, "/a", "news"), (0, 2, "/b", None)],
+                                 "src_partition int, src_offset long, page string, result string")
+    write_attempt(rows, f"{scratch}/rows/batch=0")
+    write_attempt(rows, f"{scratch}/rows/batch=0")  # the same batch written again after a failure
+    write_attempt(rows.limit(1).withColumn("src_offset", F.lit(3).cast("long")), f"{scratch}/rows/batch=1")
+    got = sorted(r["src_offset"] for r in read_results(spark, scratch).collect())
+    assert got == [1, 2, 3]
