@@ -112,10 +112,13 @@ def catalog_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     timeline = cut.select("page_id", "exists", "path", "section_id",
                           F.col("change_ts").alias("valid_from"),
                           F.lead("change_ts").over(ordered).alias("valid_to"))
+    versions = timeline.where(F.col("exists")).drop("exists")
+    # The change log is catalog-sized, so checking for out-of-order pages is cheap.
+    if backwards.isEmpty():
+        return versions
     refolded = (events.join(backwards, "page_id", "left_semi")
                 .groupBy("page_id").applyInPandas(_fold_at_each_time, _VERSION_SCHEMA))
-    return (timeline.where(F.col("exists")).drop("exists")
-            .unionByName(refolded))
+    return versions.unionByName(refolded)
 
 
 _VERSION_SCHEMA = "page_id long, path string, section_id int, valid_from timestamp, valid_to timestamp"
