@@ -162,13 +162,18 @@ def fullest(left: dict[int, int], longest: int, capacity: int) -> dict[int, int]
     return chosen
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document of a folder into sequences of 1,024 tokens.
+def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Where every piece of ``docs`` (doc_id, text) goes.
 
     One row per piece: doc_id, piece, start, length, ids_crc32 (of the piece's
     ids), sequence_id and offset.
     """
-    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    pieces = token_pieces(docs, tokenizer_file)
     digests = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
                      "pieces")
     return pack(digests, ("doc_id", "piece", "ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document of a folder into sequences of 1,024 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))

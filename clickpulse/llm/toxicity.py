@@ -56,13 +56,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame,
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Labels that are null are passed over. With one class alone, or none,
-    every text gets the share of toxic labels as its score.
+    every text gets about the share of toxic labels as its score.
     """
     spark = docs.sparkSession
     known = labels.where("toxic in (0, 1)")
     totals = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    weights, prior = np.zeros(1 << BITS), np.log((toxic + 0.5) / (clean + 0.5))
+    weights, prior = np.zeros(1 << BITS), np.log((toxic + 0.5) / (clean + 1.0))
     if not toxic or not clean:
         return ToxicityModel(weights, prior)
     share = F.when(F.col("toxic") == 1, documents_per_class / toxic).otherwise(documents_per_class / clean)
