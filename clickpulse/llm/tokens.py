@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from clickpulse.llm.storage import worker_state
 
@@ -19,6 +19,9 @@ from clickpulse.llm.storage import worker_state
 #: are encoded every time they occur.
 REMEMBERED_WORDS = 1_000_000
 
+#: Characters split into words at once; a word takes ten times its length while it is handled.
+CHARACTERS_PER_STEP = 1_000_000
+
 #: Strings handed to the library at once; bounds the memory of its results.
 STRINGS_PER_CALL = 20_000
 
@@ -43,8 +46,16 @@ class TextEncoder:
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size(with_added_tokens=True)
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text; null counts as empty."""
+    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """Ids of each text in turn; null counts as empty."""
+        start = size = 0
+        for at, text in enumerate(texts):
+            size += len(text or "")
+            if size >= CHARACTERS_PER_STEP or at == len(texts) - 1:
+                yield from self._encode_some(texts[start:at + 1])
+                start, size = at + 1, 0
+
+    def _encode_some(self, texts: Sequence[str | None]) -> list[bytes]:
         words_of = [text.split(" ") if text else [""] for text in texts]
         heads = [words.pop(0) for words in words_of]
         found = [list(map(self._after_space.get, words)) for words in words_of]
