@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.storage import stored
+from clickpulse.llm.storage import shuffle_partitions, stored
 from clickpulse.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -87,7 +87,8 @@ def emit_variants(prints: DataFrame, flip: list[int], keep: list[int], far: list
                 yield pd.DataFrame({"variant": ((found & keep) ^ flip).ravel(), "print": np.repeat(found, len(flip)),
                                     "far": np.tile(far, len(found))})
 
-    return prints.select("print").mapInPandas(emit, "variant long, print long, far boolean")
+    # A few narrow partitions become very many rows here.
+    return prints.select("print").repartition(shuffle_partitions(prints), "print").mapInPandas(emit, "variant long, print long, far boolean")
 
 
 def print_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:

@@ -38,6 +38,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._model = self._tokenizer.model
+        # What the tokenizer's own splitter makes of the space before a word.
+        self._space = self._tokenizer.pre_tokenizer.pre_tokenize_str(" abc")[0][0].removesuffix("abc")
         self._remembered = remembered
         self._after_space: dict[str, bytes] = {}  # ids of " word", by word
         self._marks: dict[str, bytes] = {}
@@ -80,7 +83,10 @@ class TextEncoder:
         parts = {word: _MARKS_BEHIND.fullmatch(word) for word in words}
         stems = {found[1] if found else word for word, found in parts.items()}
         order = [stem for stem in stems if stem not in self._after_space]
-        ids_of = dict(zip(order, self._encode_strings([" " + stem for stem in order])))
+        plain = [stem for stem in order if stem.isascii() and stem.isalpha() and stem.islower()]
+        ids_of = dict(zip(plain, map(self._encode_plain, plain)))
+        order = [stem for stem in order if stem not in ids_of]
+        ids_of.update(zip(order, self._encode_strings([" " + stem for stem in order])))
         for word, found in parts.items():
             if found:
                 stem, marks = found.groups()
@@ -91,6 +97,11 @@ class TextEncoder:
             self._after_space.update(ids_of)
         return ids_of
 
+    def _encode_plain(self, word: str) -> bytes:
+        """Ids of " word" for a to z, which normalizing and splitting leave as they are."""
+        ids = [token.id for token in self._model.tokenize(self._space + word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
         packed = []
         for start in range(0, len(strings), STRINGS_PER_CALL):
