@@ -26,7 +26,9 @@ CHARACTERS_PER_STEP = 1_000_000
 STRINGS_PER_CALL = 20_000
 
 #: Letters and the marks behind them are never joined either, an apostrophe apart.
-_MARKS_BEHIND = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!#$%&*,.:;?]{1,4})")
+_LETTERS = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_PLAIN = re.compile(_LETTERS)
+_MARKS_BEHIND = re.compile(f"({_LETTERS})([!#$%&*,.:;?]{{1,4}})")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -40,7 +42,11 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
         # What the tokenizer's own splitter makes of the space before a word.
-        self._space = self._tokenizer.pre_tokenizer.pre_tokenize_str(" abc")[0][0].removesuffix("abc")
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._space = split(" abc")[0][0].removesuffix("abc")
+        self._spelling = {code: split(chr(code))[0][0] for code in range(0xc0, 0x100) if chr(code).isalpha()}
+        normalizer = self._tokenizer.normalizer
+        self._lower_case = bool(normalizer) and normalizer.normalize_str("A") == "a"
         self._remembered = remembered
         self._after_space: dict[str, bytes] = {}  # ids of " word", by word
         self._marks: dict[str, bytes] = {}
@@ -83,7 +89,7 @@ class TextEncoder:
         parts = {word: _MARKS_BEHIND.fullmatch(word) for word in words}
         stems = {found[1] if found else word for word, found in parts.items()}
         order = [stem for stem in stems if stem not in self._after_space]
-        plain = [stem for stem in order if stem.isascii() and stem.isalpha() and stem.islower()]
+        plain = [stem for stem in order if _PLAIN.fullmatch(stem)]
         ids_of = dict(zip(plain, map(self._encode_plain, plain)))
         order = [stem for stem in order if stem not in ids_of]
         ids_of.update(zip(order, self._encode_strings([" " + stem for stem in order])))
@@ -98,8 +104,9 @@ class TextEncoder:
         return ids_of
 
     def _encode_plain(self, word: str) -> bytes:
-        """Ids of " word" for a to z, which normalizing and splitting leave as they are."""
-        ids = [token.id for token in self._model.tokenize(self._space + word)]
+        """Ids of " word" for Latin letters, of which normalizing and splitting change no more than case and spelling."""
+        spelled = (word.lower() if self._lower_case else word).translate(self._spelling)
+        ids = [token.id for token in self._model.tokenize(self._space + spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
