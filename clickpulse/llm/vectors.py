@@ -114,8 +114,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(distinct))
 
     # Deal each label's vectors to tiles, and send a tile to every task that compares it.
-    tiles = (distinct.groupBy("label", F.size("embedding").alias("size"))
-             .agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")))
+    tiles = stored(distinct.groupBy("label", F.size("embedding").alias("size"))
+                   .agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")), "tiles")
     dealt = (distinct.withColumn("size", F.size("embedding")).join(tiles, ["label", "size"])
              .withColumn("tile", F.pmod(F.xxhash64("first"), F.col("tiles")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))))
