@@ -67,7 +67,7 @@ def mix_plan(sized: DataFrame) -> DataFrame:
                                           schema=_SOURCE))
     drawn = with_plan(sized, plan)
     gaps = (drawn.groupBy("_source", "_source_size", "_target")
-            .agg(F.array(*[F.abs(F.sum(F.col("size") * copies(F.lit(draw))) - F.first("_target"))
+            .agg(F.array(*[F.abs(F.sum(F.col("size") * copies(plan, F.lit(draw))) - F.first("_target"))
                            for draw in range(DRAWS)]).alias("_gaps")))
     chosen = gaps.select("_source", "_source_size", "_target",
                          (F.array_position("_gaps", F.array_min("_gaps")) - 1).cast("int").alias("_draw"))
@@ -79,9 +79,9 @@ def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
 
 
-def copies(draw: Column) -> Column:
+def copies(plan: DataFrame, draw: Column) -> Column:
     """How often a document is taken: the whole part of its source's rate, and a draw for the rest."""
-    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
+    rate = F.when(plan["_source_size"] > 0, plan["_target"] / plan["_source_size"]).otherwise(0.0)
     chance = F.pmod(F.xxhash64("doc_id", draw), F.lit(1 << 53)) / float(1 << 53)
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("long")
 
@@ -94,9 +94,12 @@ def mix(docs: DataFrame) -> DataFrame:
     drawn alike. An empty table stays empty.
     """
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    planned = with_plan(docs, mix_plan(sized)).withColumn("_copies", copies(F.col("_draw")))
-    return (planned.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[column] for column in docs.columns]))
+    plan = mix_plan(sized)
+    taken = copies(plan, plan["_draw"])
+    # A document is there once per copy; none gives an empty array, and no row.
+    each = F.explode(F.array_repeat(F.lit(True), taken.cast("int")))
+    return with_plan(docs, plan).select(*[docs[column] for column in docs.columns], each.alias("_copy")).select(
+        *[F.col(f"`{column}`") for column in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +110,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    return with_plan(sized, mix_plan(sized)).select(
-        "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("size") * copies(F.col("_draw"))).alias("taken"))
+    plan = mix_plan(sized)
+    return with_plan(sized, plan).select(
+        "doc_id", "size", plan["_source_size"].alias("source_size"), plan["_target"].alias("target"),
+        (F.col("size") * copies(plan, plan["_draw"])).alias("taken"))

@@ -143,7 +143,7 @@ def find_secrets(docs: DataFrame, name: str, rules: Sequence[Rule] = RULES) -> D
     for number, rule in enumerate(rules):
         own = spans_of(F.coalesce(docs["text"], F.lit("")), rule, number)
         if mandatory_trigrams(rule.pattern):
-            own = F.when(F.array_contains("_kinds", rule.kind), own).otherwise(F.array().cast(SPANS))
+            own = F.when(F.array_contains(found["_kinds"], rule.kind), own).otherwise(F.array().cast(SPANS))
         spans.append(own)
     return joined.select(*[docs[column] for column in docs.columns], F.array_sort(F.concat(*spans)).alias(name))
 

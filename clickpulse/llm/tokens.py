@@ -85,7 +85,7 @@ class TextEncoder:
         return [head + b"".join(ids) for head, ids in zip(self._encode_strings(heads), found)]
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of " word" for words not met before, the marks behind a word taken apart from it."""
+        """Ids of " word" by word; the marks behind a word are taken apart from it."""
         parts = {word: _MARKS_BEHIND.fullmatch(word) for word in words}
         stems = {found[1] if found else word for word, found in parts.items()}
         order = [stem for stem in stems if stem not in self._after_space]
@@ -99,6 +99,8 @@ class TextEncoder:
                 if marks not in self._marks:
                     self._marks[marks] = self._encode_strings([marks])[0]
                 ids_of[word] = (ids_of.get(stem) or self._after_space[stem]) + self._marks[marks]
+            elif word not in ids_of:
+                ids_of[word] = self._after_space[word]
         if len(self._after_space) < self._remembered:
             self._after_space.update(ids_of)
         return ids_of

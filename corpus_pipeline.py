@@ -21,7 +21,7 @@ from clickpulse.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier trained on the folder's labels doesn't call toxic."""
     model = train_toxicity_model(docs, read_table(spark, folder, "labels"))
-    return with_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    return with_toxicity(docs, model, "_corpus_toxicity").where("_corpus_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,17 +30,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows are told apart by their place in the stored table, so that repeated
     rows and documents without an id are handled like others.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicate_groups(placed.select(F.col("_row").alias("doc_id"), "text"))
-    dropped = stored(groups.where("doc_id <> component").select(F.col("doc_id").alias("_row")), "dropped")
-    return placed.join(dropped, "_row", "left_anti").select(*docs.columns)
+    placed = docs.withColumn("_corpus_row", F.monotonically_increasing_id())
+    groups = near_duplicate_groups(placed.select(F.col("_corpus_row").alias("doc_id"), "text"))
+    dropped = stored(groups.where("doc_id <> component").select(F.col("doc_id").alias("_corpus_row")), "dropped")
+    return placed.join(dropped, "_corpus_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    found = find_secrets(docs, "_secrets").withColumn("text", redacted(F.col("text"), F.col("_secrets")))
+    found = find_secrets(docs, "_corpus_secrets").withColumn("text", redacted(F.col("text"), F.col("_corpus_secrets")))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length("text").cast("long"))
+        found = found.withColumn("n_chars", F.when(F.size("_corpus_secrets") > 0, F.length("text").cast("long"))
                                  .otherwise(F.col("n_chars")))
     return found.select(*docs.columns)
 
