@@ -78,7 +78,13 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
         *passthrough,
         (F.col(payload).isNull() | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))).alias("_bad_bytes"),
         F.json_object_keys(text).alias("_keys"),
-        F.from_json(text, _CLICK_FIELDS_DDL).alias("_f"),
+        # Inside brackets, text after the object would make a second element or no JSON at all.
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_objects"),
+        F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"struct<v: {_CLICK_FIELDS_DDL}>",
+                    {"allowSingleQuotes": "false"})["v"].alias("_f"),
+    ).select(
+        *passthrough, "_bad_bytes", "_f",
+        F.when((F.col("_objects") == 1) & F.col("_f").isNotNull(), F.col("_keys")).alias("_keys"),
     )
     # Stage 2: JSON type and raw value of each field.
     typed = parsed.select(

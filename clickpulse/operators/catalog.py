@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.worker import ship_by_value
-from clickpulse.operators.lookups import bounded_broadcast
 
 ship_by_value(__name__)
 
@@ -199,7 +198,7 @@ def asof_lookup(clicks: DataFrame, snapshot: DataFrame, changes: DataFrame) -> D
     # once (cutting its lineage) before it is reused, size-checked and joined.
     versions = catalog_versions(snapshot, changes).checkpoint(eager=True)
     owners = path_owners(versions).withColumnRenamed("path", "page")
-    owners = bounded_broadcast(owners.checkpoint(eager=True))
+    owners = owners.checkpoint(eager=True)
     in_range = ((owners["valid_from"].isNull() | (clicks["event_ts"] >= owners["valid_from"]))
                 & (owners["valid_to"].isNull() | (clicks["event_ts"] < owners["valid_to"])))
     joined = clicks.join(owners, (clicks["page"] == owners["page"]) & in_range, "left")

@@ -44,8 +44,9 @@ def forecast_hourly(series: DataFrame, horizon: int = 6, recent_hours: int = 6,
     if last_hour_us is None or first_hour_us is None:
         span = series.agg(F.min(F.unix_micros("hour_start")).alias("lo"),
                           F.max(F.unix_micros("hour_start")).alias("hi")).first()
-        first_hour_us = span["lo"] if first_hour_us is None else first_hour_us
-        last_hour_us = span["hi"] if last_hour_us is None else last_hour_us
+        # An empty series has no span and gives no forecast.
+        first_hour_us = (span["lo"] or 0) if first_hour_us is None else first_hour_us
+        last_hour_us = (span["hi"] or 0) if last_hour_us is None else last_hour_us
     history = series.where(F.unix_micros("hour_start").between(first_hour_us, last_hour_us))
     hours = (last_hour_us - first_hour_us) // HOUR_US + 1
     days = max(hours / 24.0, 1.0)

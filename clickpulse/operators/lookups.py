@@ -3,10 +3,9 @@
 Lookups are joins, not per-row requests: the dimension table is read once
 per query (or per micro-batch in a stream) and joined on its key.  A key that
 occurs twice in a dimension fails the job instead of multiplying clicks; the
-check runs inside the plan, over the aggregated dimension.  A dimension is
-broadcast only after its row count has been checked against a bound;
-otherwise the join shuffles both sides, and adaptive execution can still
-switch to a broadcast once it has measured the real size.
+check runs inside the plan, over the aggregated dimension.  Spark chooses the
+join: adaptive execution broadcasts a dimension once it has measured that its
+bytes are below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -14,31 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 class EmptyLookupError(RuntimeError):
     """A scalar lookup query returned no row."""
 
 
-def project_page(clicks: DataFrame) -> DataFrame:
-    """Only the page of each click; repeats stay (the lookup key stream)."""
-    return clicks.select("page")
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table is large; a larger table is returned unmarked and joins by
-    shuffle.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def unique_by(dim: DataFrame, key: str, columns: list[str], what: str) -> DataFrame:
     """``dim`` reduced to ``key`` + ``columns``, failing the query if ``key`` repeats.
 
@@ -62,8 +41,7 @@ def keyed_lookup(clicks: DataFrame, catalog: DataFrame,
     Every click is kept exactly once; the columns are null when no row matches.
     """
     dim = unique_by(catalog, "path", list(columns), "page catalog path")
-    dim = bounded_broadcast(dim.withColumnRenamed("path", "page"))
-    return clicks.join(dim, "page", "left")
+    return clicks.join(dim.withColumnRenamed("path", "page"), "page", "left")
 
 
 def chained_lookup(clicks: DataFrame, catalog: DataFrame, sections: DataFrame,
@@ -73,7 +51,7 @@ def chained_lookup(clicks: DataFrame, catalog: DataFrame, sections: DataFrame,
     Two left joins; the second is keyed on the first one's answer.
     """
     with_section = keyed_lookup(clicks, catalog, columns=("section_id",))
-    dim = bounded_broadcast(unique_by(sections, "section_id", list(section_columns), "section id"))
+    dim = unique_by(sections, "section_id", list(section_columns), "section id")
     return with_section.join(dim, "section_id", "left")
 
 
@@ -95,8 +73,8 @@ def scalar_lookup(clicks: DataFrame, query_result: DataFrame, out_col: str = "re
 
 
 def smallest_live_path(catalog: DataFrame) -> DataFrame:
-    """The default scalar query: least path (binary order) among live pages."""
-    return catalog.where(F.col("is_live")).agg(F.min("path").alias("path"))
+    """The default scalar query: least path (binary order) among live pages; no row without a live page."""
+    return catalog.where(F.col("is_live")).agg(F.min("path").alias("path")).where(F.col("path").isNotNull())
 
 
 def live_pages(catalog: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _CHECKPOINT_EVERY = 4
 
 
-def section_ancestry(sections: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def section_ancestry(sections: DataFrame) -> DataFrame:
     """``section_id, ancestor_id, depth, root_id``: each section with itself and all ancestors."""
     parents = sections.select("section_id", "parent_id").where(F.col("section_id").isNotNull())
     existing = parents.select(F.col("section_id").alias("parent_id")).distinct()
@@ -28,7 +28,7 @@ def section_ancestry(sections: DataFrame, max_depth: int = 10_000) -> DataFrame:
     result = chains
     frontier = chains
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         step = (frontier.join(edges, "ancestor_id")
                 .where(~F.array_contains(F.col("_seen"), F.col("next_id")))

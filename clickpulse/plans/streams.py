@@ -25,13 +25,13 @@ from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS
 STATISTICS_COLUMNS = ("window_start", "window_end", "page", "click_count")
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+#: Landed files that one micro-batch takes at most.
+FILES_PER_TRIGGER = 1_000
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed topic as a stream, each micro-batch spread over the cluster's cores."""
-    return topic_stream(spark, folder, spread_partitions=_cores(spark))
+    """The landed topic as a stream of bounded micro-batches, decoded where the files are read."""
+    return topic_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def run_click_count(spark: SparkSession, source_folder: str, paths: cc.ClickCountPaths) -> None:
@@ -107,14 +107,14 @@ def lookup_job(spark: SparkSession, folder: str, catalog_db: Database | None = N
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over the text stream, kept in keyed state."""
     root = work_path(spark, "word_count_stream")
-    word_count.run_word_count_stream(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
+    word_count.run_word_count_stream(text_lines_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), f"{root}/counts", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/counts").select("line_id", "pos", "word", "n")
 
 
 def hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens per arrival hour and word, kept in a keyed table by a stream."""
     root = work_path(spark, "hourly_word_counts")
-    word_count.run_hourly_word_counts(text_lines_stream(spark, folder, spread_partitions=_cores(spark)), f"{root}/counts", f"{root}/_checkpoint")
+    word_count.run_hourly_word_counts(text_lines_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), f"{root}/counts", f"{root}/_checkpoint")
     return read_keyed_table(spark, f"{root}/counts").select("window_start", "word", "n")
 
 

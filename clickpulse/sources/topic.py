@@ -54,6 +54,8 @@ def kafka_options(bootstrap_servers: str, topic: str, *, group_id: str | None =
     Each streaming query must have its own consumer group; Spark tracks the
     position in the query checkpoint and uses ``starting_offsets`` only on the
     first start.  ``max_offsets_per_trigger`` is the flow-control knob;
+    A start position that the topic no longer holds stops the query, so that
+    lost messages don't go unnoticed; ``extra`` can set ``failOnDataLoss``.
     ``min_partitions`` splits the offset ranges of few topic partitions over
     more tasks without a shuffle.
     """
@@ -61,7 +63,7 @@ def kafka_options(bootstrap_servers: str, topic: str, *, group_id: str | None =
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if group_id:
         options["kafka.group.id"] = group_id

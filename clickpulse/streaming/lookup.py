@@ -28,9 +28,11 @@ def lookup_results(clicks: DataFrame, catalog: DataFrame, sections: DataFrame) -
 
 
 def printed(results: DataFrame) -> DataFrame:
-    """The printed line of each result: ``page -> result``."""
-    return results.select(F.concat_ws(" -> ", F.col("page"), F.coalesce(F.col("result"), F.lit("null")))
-                          .alias("line"))
+    """One printed line per result: ``page -> result``, line breaks in them written as ``\\n`` and ``\\r``."""
+    line = F.concat_ws(" -> ", F.col("page"), F.coalesce(F.col("result"), F.lit("null")))
+    for character, written in (("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(character), F.lit(written))
+    return results.select(line.alias("line"))
 
 
 def read_results(spark, output: str) -> DataFrame:

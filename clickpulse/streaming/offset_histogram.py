@@ -59,7 +59,8 @@ def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     sample = np.sort(seqs)
     n = len(sample)
     mean = float(sample.sum(dtype=object)) / n
-    stddev = float(np.sqrt(((sample.astype("float64") - mean) ** 2).sum() / (n - 1))) if n > 1 else None
+    above = np.array([int(seq) - int(sample[0]) for seq in sample], dtype="float64")
+    stddev = float(above.std(ddof=1)) if n > 1 else None
     quantiles = np.quantile(sample.astype("float64"), HISTOGRAM_QUANTILES, method="weibull")
     row = {"page": key[0], "n_total": n_total, "n": n, "min_seq": int(sample[0]), "max_seq": int(sample[-1]),
            "mean_seq": mean, "stddev_seq": stddev}

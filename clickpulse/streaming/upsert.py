@@ -6,7 +6,9 @@ batch into it (a full outer join on the key) and writes version ``b``.  Each
 attempt writes its own folder below the version and nothing is overwritten
 or deleted; a batch replayed after a failure rebuilds the same content from
 the same inputs, and readers take the first complete attempt of the newest
-complete version, so nothing is counted twice.
+complete version, so nothing is counted twice.  Batch ids only count within one
+streaming query: attempts carry the id of the query that wrote them, and a
+query with a new checkpoint can't merge into a table that another one keeps.
 
 Two merge rules are offered: ``add`` adds a batch's values to the stored
 ones (per-batch counts), ``replace`` overwrites stored rows by key (the
@@ -39,7 +41,7 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
 
 def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` into a new attempt folder below ``folder``; return its path."""
-    path = f"{folder}/{_ATTEMPT}{uuid.uuid4().hex}"
+    path = f"{folder}/{_ATTEMPT}{_writer(df.sparkSession)}.{uuid.uuid4().hex}"
     df.write.format(fmt).save(path)
     return path
 
@@ -67,10 +69,20 @@ def write_version(df: DataFrame, table: str, batch_id: int) -> None:
     write_attempt(df, f"{table}/{_PREFIX}{batch_id}")
 
 
+def _writer(spark: SparkSession) -> str:
+    """Id of the streaming query that runs now (it lives as long as its checkpoint), or ``batch``."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
                 values: Sequence[str], rule: str = ADD) -> None:
     """Merge one micro-batch into the keyed table as version ``batch_id``."""
     spark = batch.sparkSession
+    writer = _writer(spark)
+    others = {path.rpartition(_ATTEMPT)[2].partition(".")[0] for path in _versions(spark, table).values()} - {writer}
+    if others:
+        raise ValueError(f"{table} is kept by streaming query {', '.join(sorted(others))}; {writer} started with a "
+                         "new checkpoint and needs a table of its own")
     current = read_keyed_table(spark, table, before=batch_id)
     columns = [*keys, *values]
     incoming = batch.select(*columns)

@@ -48,11 +48,11 @@ def test_planted_shapes_are_recovered(spark):
             n = 40 if h == peak else (10 if abs(h - peak) == 1 else 1)
             rows += [(f"/p{p}", dt.datetime(2024, 5, 6, h, 30))] * (n + p % 3)
     df = spark.createDataFrame(rows, "page string, log_ts timestamp")
-    got = profiles.cluster_profiles(profiles.daily_profiles(df, min_clicks=10), k=2).collect()
+    got = profiles.cluster_profiles(profiles.daily_profiles(df), k=2).collect()
     by_page = {r["page"]: r["cluster"] for r in got}
     morning = {by_page[f"/p{p}"] for p in range(20)}
     evening = {by_page[f"/p{p}"] for p in range(20, 40)}
     assert len(morning) == 1 and len(evening) == 1 and morning != evening
     assert {r["peak_hour"] for r in got} == {8, 20}
-    auto = profiles.cluster_profiles(profiles.daily_profiles(df, min_clicks=10), candidates=range(2, 5)).collect()
+    auto = profiles.cluster_profiles(profiles.daily_profiles(df), candidates=range(2, 5)).collect()
     assert len({r["cluster"] for r in auto}) == 2
