@@ -36,8 +36,11 @@ BAD_OFFSET = "bad_offset"
 REJECT_REASONS = (NOT_JSON, UNKNOWN_FIELD, MISSING_FIELD, BAD_TIMESTAMP, BAD_OFFSET)
 
 # Exact shape of the timestamp text; the pattern alone would accept less strict input.
-_TS_TEXT_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}$"
-_SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_TS_TEXT_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}\z"
+_SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+#: Timestamp text that faulty producers send instead, which names one moment all the same.
+ISO_TS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+_ISO_TEXT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
 _MIN_EPOCH_MS = -62135596800000
 _MAX_EPOCH_MS = 253402300799999
@@ -52,11 +55,14 @@ def _is_number_type(type_name: Column) -> Column:
 
 
 def decode_click_payloads(df: DataFrame, payload: str = "payload",
-                          ts_pattern: str = WIRE_TS_PATTERN) -> DataFrame:
-    """Add ``event_ts``, ``page``, ``seq`` and ``error`` decoded from a binary payload column.
+                          ts_pattern: str = WIRE_TS_PATTERN, lenient: bool = False) -> DataFrame:
+    """Add ``event_ts``, ``page``, ``seq``, ``error`` and ``ts_is_text`` decoded from a binary payload column.
 
-    Valid payloads give ``error`` null and the three values set; others give
-    the three values null and ``error`` set to the first failing check:
+    ``ts_is_text`` tells timestamps written as text, whose clock may leave the
+    half of the day open, from exact numbers.
+
+    Valid payloads give ``error`` null and the values set; others give
+    the values null and ``error`` set to the first failing check:
 
     * ``not_json``: null, empty, not UTF-8, or not one JSON object;
     * ``unknown_field``: a key other than timestamp, page and offset;
@@ -66,6 +72,10 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
     * ``bad_offset``: offset is not absent, null, an integer, or a string
       holding a signed decimal integer.
 
+    ``lenient`` accepts what a faulty producer wrote if its meaning is clear:
+    other keys are passed over, and timestamp text may also be on a 24-hour
+    clock with hour 00 or 13-23, or in ISO form.
+
     The work is staged over a few projections so that each payload is parsed
     once and every stage stays small enough for whole-stage code generation.
     Timestamps are read in UTC: the session time zone is pinned to UTC.
@@ -114,6 +124,10 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
         .when(ts_type.isin(*_INTEGER_TYPES) & ts_long.between(_MIN_EPOCH_MS, _MAX_EPOCH_MS),
               F.timestamp_millis(ts_long))
     )
+    if lenient:
+        clear = F.when(ts_text.rlike(_TS_TEXT_SHAPE), F.try_to_timestamp(ts_text, F.lit(WIRE_TS_PATTERN_24H))).when(
+            ts_text.rlike(_ISO_TEXT_SHAPE), F.try_to_timestamp(ts_text, F.lit(ISO_TS_PATTERN)))
+        event_ts = F.coalesce(event_ts, clear)
     seq = (
         F.when(offset_type.isNull() | (offset_type == "VOID"), F.lit(0).cast("bigint"))
         .when(offset_type.isin(*_INTEGER_TYPES), F.col("_offset_long"))
@@ -131,9 +145,10 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
         event_ts.alias("_event_ts"),
         seq.alias("_seq"),
         (F.col("_bad_bytes") | keys.isNull()).alias("_not_json"),
-        (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in CLICK_FIELDS]))) > 0)
+        (F.lit(not lenient) & (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in CLICK_FIELDS]))) > 0))
         .alias("_unknown_field"),
         missing_field.alias("_missing_field"),
+        (ts_type == "STRING").alias("_ts_is_text"),
     )
     error = (
         F.when(F.col("_not_json"), F.lit(NOT_JSON))
@@ -142,13 +157,14 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
         .when(F.col("_event_ts").isNull(), F.lit(BAD_TIMESTAMP))
         .when(F.col("_seq").isNull(), F.lit(BAD_OFFSET))
     )
-    flagged = checked.select(*passthrough, "_event_ts", "_page", "_seq", error.alias("error"))
+    flagged = checked.select(*passthrough, "_event_ts", "_page", "_seq", "_ts_is_text", error.alias("error"))
     valid = F.col("error").isNull()
     decoded = F.struct(
         F.when(valid, F.col("_event_ts")).alias("event_ts"),
         F.when(valid, F.col("_page")).alias("page"),
         F.when(valid, F.col("_seq")).alias("seq"),
         F.col("error"),
+        F.when(valid, F.col("_ts_is_text")).alias("ts_is_text"),
     )
     # The one-row generator is a barrier for the optimizer: a later filter on
     # the decoded columns (say ``error IS NULL``) stays above it instead of
@@ -156,6 +172,33 @@ def decode_click_payloads(df: DataFrame, payload: str = "payload",
     return flagged.select(*passthrough, F.inline(F.array(decoded)))
 
 
+def decode_statistics_messages(df: DataFrame, key: str = "msg_key", payload: str = "payload") -> DataFrame:
+    """Add ``window_start``, ``page`` and ``click_count`` read from statistics messages; all null if invalid.
+
+    The key gives the window and the page, which may hold further bars.  The
+    payload must be one JSON object with an integer ``count``; its own times
+    are on a clock that leaves the half of the day open and aren't used.
+    """
+    require_utc(df.sparkSession)
+    name, text = F.col("_name"), F.col("_text")
+    start = F.substring_index(name, "|", 1)
+    texts = df.select("*", *[F.when(F.is_valid_utf8(F.col(column).cast("string")), F.col(column).cast("string")).alias(to)
+                             for column, to in ((key, "_name"), (payload, "_text"))])
+    parsed = texts.select(
+        *df.columns,
+        F.when(F.contains(name, F.lit("|")) & start.rlike(r"^-?[0-9]+\z"), start.try_cast("bigint")).alias("_start"),
+        F.substring(name, F.length(start) + 2, F.length(name)).alias("_page"),
+        # Inside brackets, text after the object would make a second element or no JSON at all.
+        F.when((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.json_object_keys(text).isNotNull(),
+               F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: struct<count: variant>>",
+                           {"allowSingleQuotes": "false"})["v"]["count"]).alias("_count"))
+    count = F.when(F.schema_of_variant("_count").isin(*_INTEGER_TYPES), F.variant_get("_count", "$", "bigint"))
+    counted = parsed.select(*df.columns, "_start", "_page", count.alias("_count"))
+    valid = F.col("_start").between(_MIN_EPOCH_MS, _MAX_EPOCH_MS) & F.col("_count").isNotNull()
+    return counted.select(*df.columns, F.when(valid, F.timestamp_millis("_start")).alias("window_start"),
+                          F.when(valid, F.col("_page")).alias("page"), F.when(valid, F.col("_count")).alias("click_count"))
+
+
 def format_wire_ts(ts: Column, ts_pattern: str = WIRE_TS_PATTERN) -> Column:
     """Render a timestamp in the wire layout (UTC session time zone assumed)."""
     return F.date_format(ts, ts_pattern)

@@ -1,4 +1,4 @@
-"""The page catalog as a changing table: change capture merge and as-of lookups.
+"""The page catalog as a changing table: change capture merge, history and as-of lookups.
 
 Changes are applied in ``change_id`` order whatever their arrival order;
 redelivered changes (same ``change_id``) apply once; ``op`` is compared
@@ -6,23 +6,21 @@ ignoring case.  ``insert`` sets path, section and title (nulls included) and
 makes the page exist; ``update`` sets the non-null fields of an existing
 page; ``delete`` removes it.
 
-The merge is a fold per page, expressed with aggregates and window frames
-over each page's changes: the last reset (insert or delete) decides whether
-the page exists, and each field takes the latest value set after it.  A
-page's change history is small, so windows per page are cheap; the click
-side of the as-of lookup is joined against a precomputed timeline of who
-owns each path when, one row per click.
+Applying changes in order needs no loop.  A page exists if the insert or
+delete with its highest change id is an insert, and each field then has the
+value with the highest change id among inserts and updates that set it: an
+insert sets every field, so what came before it can't win, and what came after
+it changed an existing page.  As an aggregate this gives the state after all
+changes; over a window in order of change time it gives the state at any time,
+also where change times and change ids disagree.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from clickpulse.functions.worker import ship_by_value
+from collections.abc import Sequence
 
-ship_by_value(__name__)
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 FIELDS = ("path", "section_id", "title")
 _BASE_ID = -1  # sequence number of the snapshot row, before every change
@@ -32,42 +30,21 @@ def _events(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Snapshot rows (as inserts at sequence -1) and deduplicated changes."""
     base = snapshot.select(
         "page_id", F.lit(_BASE_ID).cast("bigint").alias("seq"), F.lit("insert").alias("op"),
-        *FIELDS, F.lit(None).cast("timestamp").alias("change_ts"),
-        F.lit(None).cast("bigint").alias("change_id"))
-    deduped = (changes.select("change_id", "page_id", F.lower("op").alias("op"), *FIELDS, "change_ts")
-               .dropDuplicates(["change_id"]))
-    updates = deduped.select("page_id", F.col("change_id").alias("seq"), "op", *FIELDS,
-                             "change_ts", "change_id")
-    return base.unionByName(updates)
+        *FIELDS, F.lit(None).cast("timestamp").alias("change_ts"))
+    deduped = changes.dropDuplicates(["change_id"]).select(
+        "page_id", F.col("change_id").alias("seq"), F.lower("op").alias("op"), *FIELDS, "change_ts")
+    return base.unionByName(deduped.where(F.col("op").isin("insert", "update", "delete")))
 
 
-def _fold(events: DataFrame, frame: Window) -> DataFrame:
-    """State of each page after the events in ``frame`` (ordered by ``seq``).
+def _last_reset() -> Column:
+    """The last insert or delete of the aggregated events; a page exists after an insert."""
+    return F.max_by("op", F.when(F.col("op") != "update", F.col("seq")))
 
-    Adds ``exists``, the three fields and ``last_change_id`` to every event row.
-    """
-    is_reset = F.col("op").isin("insert", "delete")
-    last_reset = F.max(F.when(is_reset, F.col("seq"))).over(frame)
-    staged = events.withColumn("_last_reset", last_reset)
-    # An update applies only when the page exists at that point: its last
-    # earlier reset is an insert.
-    before = Window.partitionBy("page_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    reset_op_before = F.max_by(F.when(is_reset, F.col("op")), F.when(is_reset, F.col("seq"))).over(before)
-    staged = staged.withColumn("_exists_before", F.coalesce(reset_op_before == "insert", F.lit(False)))
-    applies = (F.col("op") == "insert") | ((F.col("op") == "update") & F.col("_exists_before"))
-    staged = staged.withColumn("_applies", applies)
-    out = staged
-    for field in FIELDS:
-        sets = (F.col("op") == "insert") | (F.col("_applies") & F.col(field).isNotNull())
-        latest = F.last(F.when(sets, F.struct(F.col(field).alias("v"))), ignorenulls=True).over(frame)
-        out = out.withColumn(f"_{field}", latest)
-    reset_op = F.max_by(F.when(is_reset, F.col("op")), F.when(is_reset, F.col("seq"))).over(frame)
-    applied_id = F.max(F.when(F.col("_applies") | (F.col("op") == "delete"), F.col("change_id"))).over(frame)
-    return out.select(
-        "page_id", "seq", "change_ts",
-        (reset_op == "insert").alias("exists"),
-        *[F.col(f"_{field}.v").alias(field) for field in FIELDS],
-        applied_id.alias("last_change_id"))
+
+def _latest(field: str) -> Column:
+    """A field's value (in a struct, since it may be null) after the aggregated events."""
+    sets = (F.col("op") == "insert") | ((F.col("op") == "update") & F.col(field).isNotNull())
+    return F.max_by(F.struct(F.col(field).alias("value")), F.when(sets, F.col("seq")))
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -76,80 +53,32 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     Idempotent: applying the same change log again (or with changes
     delivered twice) gives the same table.
     """
-    events = _events(snapshot.select("page_id", *FIELDS), changes)
-    upto = Window.partitionBy("page_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    states = _fold(events, upto)
-    last = Window.partitionBy("page_id").orderBy(F.col("seq").desc())
-    return (states.withColumn("_r", F.row_number().over(last))
-            .where((F.col("_r") == 1) & F.col("exists"))
-            .select("page_id", "path", "section_id", "title", "last_change_id"))
-
-
-def catalog_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each page's state over time: ``page_id, path, section_id, valid_from, valid_to``.
-
-    The state at time t applies exactly the changes with ``change_ts <= t``,
-    in ``change_id`` order.  Where a page's change times rise with its change
-    ids, its states are the prefixes of its changes, cut after each group of
-    equal change times, and come from window frames.  A page whose change
-    times go backwards is folded again at each of its change times (its
-    history is small) by an exact per-page fold.  ``valid_from`` is null for
-    the snapshot state (valid before every change); ``valid_to`` is null for
-    the current state.  Only states in which the page exists are returned.
+    states = _events(snapshot, changes).groupBy("page_id").agg(
+        _last_reset().alias("reset"), *[_latest(field).alias(field) for field in FIELDS], F.max("seq").alias("last"))
+    return states.where("reset = 'insert'").select(
+        "page_id", *[F.col(f"{field}.value").alias(field) for field in FIELDS],
+        F.when(F.col("last") > _BASE_ID, F.col("last")).alias("last_change_id"))
+
+
+def catalog_versions(snapshot: DataFrame, changes: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Each page's history: ``page_id, version``, the ``fields``, ``valid_from`` and ``valid_to``.
+
+    The state at time t applies exactly the changes with ``change_ts <= t``.
+    One row per longest span in which a page exists with the same ``fields``,
+    numbered from 1; changes that alter none of them start no version.
+    ``valid_from`` is null for what holds since the snapshot, ``valid_to`` for
+    what still holds.
     """
-    events = _events(snapshot.select("page_id", *FIELDS), changes)
-    ordered = Window.partitionBy("page_id").orderBy("seq")
-    backwards = (events.withColumn("_prev_ts", F.lag("change_ts").over(ordered))
-                 .where(F.col("_prev_ts") > F.col("change_ts"))
-                 .select("page_id").distinct())
-    in_order = events.join(backwards, "page_id", "left_anti")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    states = _fold(in_order, upto)
-    # Keep the state after the last change of each change time.
-    by_time = Window.partitionBy("page_id", "change_ts").orderBy(F.col("seq").desc())
-    cut = states.withColumn("_r", F.row_number().over(by_time)).where(F.col("_r") == 1)
-    timeline = cut.select("page_id", "exists", "path", "section_id",
-                          F.col("change_ts").alias("valid_from"),
-                          F.lead("change_ts").over(ordered).alias("valid_to"))
-    versions = timeline.where(F.col("exists")).drop("exists")
-    # The change log is catalog-sized, so checking for out-of-order pages is cheap.
-    if backwards.isEmpty():
-        return versions
-    refolded = (events.join(backwards, "page_id", "left_semi")
-                .groupBy("page_id").applyInPandas(_fold_at_each_time, _VERSION_SCHEMA))
-    return versions.unionByName(refolded)
-
-
-_VERSION_SCHEMA = "page_id long, path string, section_id int, valid_from timestamp, valid_to timestamp"
-
-
-def _fold_at_each_time(events: pd.DataFrame) -> pd.DataFrame:
-    """Exact states of one page at each of its change times (for out-of-order change times)."""
-    events = events.sort_values("seq")
-    base = events[events["seq"] == _BASE_ID]
-    changes = events[events["seq"] != _BASE_ID]
-    times = sorted(pd.Timestamp(t) for t in changes["change_ts"].dropna().unique())
-    rows = []
-    bounds = [None, *times]
-    for i, start in enumerate(bounds):
-        applied = changes if start is None else changes[changes["change_ts"] <= start]
-        if start is None:
-            applied = changes.iloc[0:0]
-        exists, values = (True, dict(base.iloc[0][list(FIELDS)])) if len(base) else (False, {})
-        for _, ch in applied.iterrows():
-            if ch["op"] == "insert":
-                exists, values = True, {f: ch[f] for f in FIELDS}
-            elif ch["op"] == "delete":
-                exists = False
-            elif ch["op"] == "update" and exists:
-                values.update({f: ch[f] for f in FIELDS if pd.notna(ch[f])})
-        end = bounds[i + 1] if i + 1 < len(bounds) else None
-        if exists:
-            rows.append({"page_id": events["page_id"].iat[0], "path": values.get("path"),
-                         "section_id": values.get("section_id"), "valid_from": start, "valid_to": end})
-    out = pd.DataFrame(rows, columns=["page_id", "path", "section_id", "valid_from", "valid_to"])
-    return out.astype({"page_id": "int64", "section_id": "Int32",
-                       "valid_from": "datetime64[ns]", "valid_to": "datetime64[ns]"})
+    by_time = Window.partitionBy("page_id").orderBy("change_ts")  # events of one time see each other
+    states = _events(snapshot, changes).select(
+        "page_id", "change_ts", _last_reset().over(by_time).alias("reset"),
+        *[_latest(field).over(by_time).alias(field) for field in fields])
+    state = F.when(F.col("reset") == "insert", F.struct(*[F.col(f"{field}.value").alias(field) for field in fields]))
+    started = (states.select("page_id", "change_ts", state.alias("state"))
+               .withColumn("before", F.lag("state").over(by_time)).where(~F.col("state").eqNullSafe(F.col("before"))))
+    return (started.withColumn("valid_to", F.lead("change_ts").over(by_time)).where(F.col("state").isNotNull())
+            .select("page_id", F.row_number().over(by_time).alias("version"), "state.*",
+                    F.col("change_ts").alias("valid_from"), "valid_to"))
 
 
 def path_owners(versions: DataFrame) -> DataFrame:
@@ -190,13 +119,12 @@ def path_owners(versions: DataFrame) -> DataFrame:
 def asof_lookup(clicks: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Each click with the page that owned its path at the click's event time.
 
-    The owner timeline is small (catalog-sized) and checked before it is
-    broadcast; the join is an equi-join on path with a time-range condition,
-    so the clicks are never shuffled when the timeline is broadcast.
+    The join is an equi-join on path with a time-range condition; Spark
+    broadcasts the owner timeline where its size allows, and clicks then stay
+    where they are.
     """
-    # Versions and the owner timeline are catalog-sized: each is materialized
-    # once (cutting its lineage) before it is reused, size-checked and joined.
-    versions = catalog_versions(snapshot, changes).checkpoint(eager=True)
+    # Both tables are catalog-sized and used more than once.
+    versions = catalog_versions(snapshot, changes, ("path", "section_id")).checkpoint(eager=True)
     owners = path_owners(versions).withColumnRenamed("path", "page")
     owners = owners.checkpoint(eager=True)
     in_range = ((owners["valid_from"].isNull() | (clicks["event_ts"] >= owners["valid_from"]))

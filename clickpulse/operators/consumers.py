@@ -9,16 +9,18 @@ like any other commit.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Consumer group of the click count job.
 DEFAULT_GROUP = "click-counter"
 
-# Offsets are bucketed for the lag count; a bucket is only scanned row by row
-# when a group's position falls inside it.
-_LAG_BUCKET = 1 << 20
+#: Widths of the stretches in which messages are put in order to count them at a
+#: commit: a minute of arrival, and a run of offsets.
+_MINUTE = 60_000_000
+_OFFSETS = 1 << 20
 
 
 def group_positions(commits: DataFrame, group_id: str | None = None) -> DataFrame:
@@ -42,55 +44,94 @@ def unconsumed_messages(topic: DataFrame, commits: DataFrame,
     starting at the latest offset reads nothing old).  The position table has
     one row per partition, so it is broadcast and the topic is not shuffled.
     """
-    positions = group_positions(commits, group_id).select("msg_partition", "committed_offset")
-    return (topic.select("msg_partition", "msg_offset", "log_ts")
-            .join(F.broadcast(positions), "msg_partition")
-            .where(F.col("msg_offset") >= F.col("committed_offset"))
-            .drop("committed_offset"))
+    return after_positions(topic, group_positions(commits, group_id)).select("msg_partition", "msg_offset", "log_ts")
 
 
-def starting_offsets(commits: DataFrame, topic: str, group_id: str = DEFAULT_GROUP) -> str:
+def after_positions(topic: DataFrame, positions: DataFrame) -> DataFrame:
+    """Messages at or past the ``committed_offset`` of their partition; works on tables and streams."""
+    start = F.broadcast(positions.select("msg_partition", "committed_offset"))
+    return (topic.join(start, "msg_partition").where(F.col("msg_offset") >= F.col("committed_offset"))
+            .select(*topic.columns))
+
+
+def starting_offsets(commits: DataFrame, topic: str, group_id: str = DEFAULT_GROUP,
+                     partitions: Iterable[int] = ()) -> str:
     """The Kafka source's ``startingOffsets`` JSON that resumes ``group_id`` at its positions.
 
-    One entry per partition the group has committed; the table has one row
-    per topic partition, so it is small enough to read on the driver.
+    Kafka wants every partition of the topic listed: those in ``partitions``
+    without a commit start at their end.  There is one row per partition, few
+    enough for the driver.
     """
     rows = group_positions(commits.where(F.col("topic") == F.lit(topic)), group_id).collect()
-    return json.dumps({topic: {str(r["msg_partition"]): int(r["committed_offset"]) for r in rows}})
+    latest = -1  # Kafka's sign for the end of a partition
+    return json.dumps({topic: {str(partition): latest for partition in partitions}
+                       | {str(r["msg_partition"]): int(r["committed_offset"]) for r in rows}})
 
 
 def consumer_lag(topic: DataFrame, commits: DataFrame) -> DataFrame:
     """Per (group, partition): position, log end, unread messages and time of the commit.
 
-    Unread messages are counted exactly without pairing every message with
-    every group: messages are counted per (partition, offset bucket); whole
-    buckets past a position are summed from that small table, and only the
-    bucket holding the position is compared message by message.
+    The groups' positions cut a partition into a few stretches.  One pass over
+    the topic counts the messages of each stretch, and a group hasn't read the
+    stretches from its own position on.
     """
     positions = group_positions(commits)
-    offsets = topic.select("msg_partition", "msg_offset",
-                           F.floor(F.col("msg_offset") / _LAG_BUCKET).cast("bigint").alias("bucket"))
-    ends = topic.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
-    buckets = offsets.groupBy("msg_partition", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    pos = positions.select("group_id", "msg_partition", "committed_offset",
-                           F.floor(F.col("committed_offset") / _LAG_BUCKET).cast("bigint")
-                           .alias("pos_bucket"))
-    whole = (pos.join(buckets, "msg_partition")
-             .where(F.col("bucket") > F.col("pos_bucket"))
-             .groupBy("group_id", "msg_partition").agg(F.sum("n").alias("whole")))
-    boundary_keys = pos.select("msg_partition", F.col("pos_bucket").alias("bucket")).distinct()
-    partial = (offsets.join(F.broadcast(boundary_keys), ["msg_partition", "bucket"])
-               .join(pos.withColumnRenamed("pos_bucket", "bucket"), ["msg_partition", "bucket"])
-               .where(F.col("msg_offset") >= F.col("committed_offset"))
-               .groupBy("group_id", "msg_partition").agg(F.count(F.lit(1)).alias("partial")))
-    return (positions
-            .join(ends, "msg_partition", "left")
-            .join(whole, ["group_id", "msg_partition"], "left")
-            .join(partial, ["group_id", "msg_partition"], "left")
+    marks = positions.groupBy("msg_partition").agg(F.array_sort(F.collect_set("committed_offset")).alias("marks"))
+    # One short array per partition: as many offsets as there are groups.
+    stretches = (topic.select("msg_partition", "msg_offset").join(F.broadcast(marks), "msg_partition")
+                 .groupBy("msg_partition", F.size(F.filter("marks", lambda mark: mark <= F.col("msg_offset"))).alias("stretch"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("msg_offset").alias("last")))
+    counted = stretches.groupBy("msg_partition").agg(
+        F.collect_list(F.struct("stretch", "n")).alias("stretches"), (F.max("last") + 1).alias("end_offset"))
+    own = F.array_position("marks", F.col("committed_offset"))
+    unread = F.aggregate(F.filter("stretches", lambda one: one["stretch"] >= F.col("own")), F.lit(0).cast("bigint"),
+                         lambda total, one: total + one["n"])
+    return (positions.join(marks, "msg_partition").withColumn("own", own).join(counted, "msg_partition", "left")
             .select("group_id", "msg_partition", "committed_offset", "end_offset",
-                    (F.coalesce("whole", F.lit(0)) + F.coalesce("partial", F.lit(0)))
-                    .cast("bigint").alias("lag_messages"),
-                    "last_commit_ts"))
+                    F.coalesce(unread, F.lit(0).cast("bigint")).alias("lag_messages"), "last_commit_ts"))
+
+
+def lag_at_commits(topic: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each group was behind at each of its commits.
+
+    A commit logged twice counts once.  Unread are the messages that had
+    arrived and lie at or past the committed offset.  Offsets rise with the
+    arrival time in a partition, so that is all that had arrived less all below
+    the offset.
+    """
+    keys = ["group_id", "topic", "msg_partition", "commit_ts", "committed_offset"]
+    arrived = _counted_upto(topic, commits.select(*keys).distinct(), F.unix_micros("log_ts"), F.unix_micros("commit_ts"),
+                            _MINUTE, "arrived", "last")
+    read = _counted_upto(topic, arrived, F.col("msg_offset"), F.col("committed_offset") - 1, _OFFSETS, "below", "_last")
+    return read.select(*keys, (F.col("last") + 1).alias("end_offset"),
+                       F.greatest(F.col("arrived") - F.col("below"), F.lit(0)).cast("bigint").alias("lag_messages"))
+
+
+def _counted_upto(messages: DataFrame, points: DataFrame, at: Column, upto: Column, width: int,
+                  count: str, last: str) -> DataFrame:
+    """``points`` with the number of messages of their partition up to a place, and the greatest offset of those.
+
+    Whole stretches before the point come from a small table of sums.  Only
+    stretches that hold a point are put in order, each on its own.
+    """
+    partition = ["topic", "msg_partition"]
+    none = F.lit(None)
+    rows = (messages.select(*partition, at.alias("at"), "msg_offset", F.lit(1).alias("n"),
+                            none.cast(points.schema).alias("point"))
+            .unionByName(points.select(*partition, upto.alias("at"), none.cast("bigint").alias("msg_offset"),
+                                       F.lit(0).alias("n"), F.struct(*points.columns).alias("point")))
+            .withColumn("stretch", F.floor(F.col("at") / width)))
+    stretch = [*partition, "stretch"]
+    earlier = Window.partitionBy(*partition).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*stretch).agg(F.sum("n").alias("n"), F.max("msg_offset").alias("last"), F.count("point").alias("points"))
+              .select(*stretch, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+                      F.max("last").over(earlier).alias("last_before"), "points").where("points > 0").drop("points"))
+    within = Window.partitionBy(*stretch).orderBy("at")  # equal places see each other
+    found = (rows.join(before, stretch)
+             .withColumn("n_within", F.sum("n").over(within)).withColumn("last_within", F.max("msg_offset").over(within))
+             .where("point is not null"))
+    return found.select("point.*", (F.col("n_before") + F.col("n_within")).alias(count),
+                        F.greatest("last_before", "last_within").alias(last))
 
 
 def offset_rewinds(commits: DataFrame) -> DataFrame:

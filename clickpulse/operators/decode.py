@@ -21,16 +21,17 @@ def decode_clicks(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: topic position, ``event_ts``, ``page``, ``seq`` and ``error``.
 
     ``keep`` names envelope columns to carry along (for example ``log_ts`` or
-    ``payload``).
+    ``payload``), or the decoder's ``ts_is_text``.
     """
     envelope = topic.select(
         F.col("msg_partition").alias("src_partition"),
         F.col("msg_offset").alias("src_offset"),
-        *[F.col(c) for c in dict.fromkeys([*keep, "payload"])],
+        *[F.col(c) for c in dict.fromkeys([*keep, "payload"]) if c != "ts_is_text"],
     )
     decoded = decode_click_payloads(envelope, "payload")
     return decoded.select(*DECODED_COLUMNS, *[F.col(c) for c in keep])
 
+
 def valid_clicks(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decoded clicks without rejections; producer retries stay separate rows."""
     return decode_clicks(topic, keep).where(F.col("error").isNull()).drop("error")

@@ -21,6 +21,11 @@ def consumer_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return consumers.consumer_lag(topic(spark, folder), table(spark, folder, OFFSET_COMMITS))
 
 
+def consumer_lag_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Log end and unread messages at every commit of every consumer group."""
+    return consumers.lag_at_commits(topic(spark, folder), table(spark, folder, OFFSET_COMMITS))
+
+
 def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     """Commits that moved a consumer group's position backwards."""
     return consumers.offset_rewinds(table(spark, folder, OFFSET_COMMITS))

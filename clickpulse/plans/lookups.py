@@ -95,6 +95,11 @@ def catalog_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_keyed_table(spark, f"{root}/catalog").select(*CATALOG_COLUMNS)
 
 
+def page_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every catalog page with the time it was valid."""
+    return cat.catalog_versions(table(spark, folder, PAGE_CATALOG), table(spark, folder, CATALOG_CHANGES))
+
+
 def catalog_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid click with the page owning its path at the click's event time."""
     return cat.asof_lookup(clicks(spark, folder), table(spark, folder, PAGE_CATALOG),

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators.consumers import DEFAULT_GROUP
 from clickpulse.operators.decode import decode_clicks
-from clickpulse.operators.windows import window_counts
 from clickpulse.plans.lookups import lookup_table
 from clickpulse.session import work_path
 from clickpulse.sources.jdbc import Database
@@ -19,8 +19,8 @@ from clickpulse.sources.topic import topic_stream
 from clickpulse.streaming import click_count as cc
 from clickpulse.streaming import heavy_hitters, lookup, offset_histogram, word_count
 from clickpulse.streaming.runner import run_to_end
-from clickpulse.streaming.upsert import ADD, merger, read_keyed_table
-from clickpulse.tables import PAGE_CATALOG, SITE_SECTIONS
+from clickpulse.streaming.upsert import read_keyed_table
+from clickpulse.tables import OFFSET_COMMITS, PAGE_CATALOG, SITE_SECTIONS, read_table
 
 STATISTICS_COLUMNS = ("window_start", "window_end", "page", "click_count")
 
@@ -36,7 +36,7 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_click_count(spark: SparkSession, source_folder: str, paths: cc.ClickCountPaths) -> None:
     """All branches of the click count job over the topic files in ``source_folder``."""
-    cc.run_click_count_job(lambda: _topic(spark, source_folder), paths)
+    cc.run_click_count_job(lambda branch: _topic(spark, source_folder), paths)
 
 
 def read_statistics(spark: SparkSession, paths: cc.ClickCountPaths) -> DataFrame:
@@ -61,9 +61,18 @@ def click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_count_processing_time_job(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival-time window counts kept in a keyed table by a stream."""
-    root = work_path(spark, "click_count_processing_time_job")
-    cc.run_processing_time_job(_topic(spark, folder), f"{root}/statistics", f"{root}/_checkpoint")
-    return read_keyed_table(spark, f"{root}/statistics").select(*STATISTICS_COLUMNS)
+    paths = cc.ClickCountPaths(work_path(spark, "click_count_processing_time_job"))
+    cc.run_processing_time_job(lambda branch: _topic(spark, folder), paths)
+    return read_keyed_table(spark, paths.statistics).select(*STATISTICS_COLUMNS)
+
+
+def group_statistics_job(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Statistics messages by arrival time for the messages that a consumer group hasn't read yet."""
+    paths = cc.ClickCountPaths(work_path(spark, "group_statistics_job"))
+    cc.run_group_job(lambda branch: _topic(spark, folder), read_table(spark, folder, OFFSET_COMMITS), paths, group)
+    published = f"{paths.root}/messages"
+    cc.statistics_messages(spark, paths).write.parquet(published)
+    return spark.read.parquet(published).select("window_start", "page", "click_count", "msg_key", "payload")
 
 
 def upsert_window_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,18 +83,9 @@ def upsert_window_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_upsert_window_statistics(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Count each micro-batch per (window, page) and add the counts into ``table``.
-
-    ``window_end`` follows from ``window_start``, so it is merged as part of
-    the key; only ``click_count`` is added.
-    """
+    """Count each micro-batch per (event-time window, page) and add the counts into ``table``."""
     valid = decode_clicks(stream).where(F.col("error").isNull())
-    add_counts = merger(table, ["window_start", "page", "window_end"], ["click_count"], ADD)
-
-    def merge_counts(batch: DataFrame, batch_id: int) -> None:
-        add_counts(window_counts(batch), batch_id)
-
-    run_to_end(valid.writeStream.foreachBatch(merge_counts), checkpoint)
+    run_to_end(cc.counted_into_table(valid, table, "event_ts"), checkpoint)
 
 
 def lookup_job(spark: SparkSession, folder: str, catalog_db: Database | None = None,
@@ -105,10 +105,10 @@ def lookup_job(spark: SparkSession, folder: str, catalog_db: Database | None = N
 
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running word counts over the text stream, kept in keyed state."""
+    """Running word counts over the text stream, carried from batch to batch."""
     root = work_path(spark, "word_count_stream")
     word_count.run_word_count_stream(text_lines_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), f"{root}/counts", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/counts").select("line_id", "pos", "word", "n")
+    return word_count.read_word_counts(spark, f"{root}/counts").select("line_id", "pos", "word", "n")
 
 
 def hourly_word_counts(spark: SparkSession, folder: str) -> DataFrame:

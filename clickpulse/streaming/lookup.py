@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators.decode import decode_clicks
 from clickpulse.operators.lookups import chained_lookup
-from clickpulse.streaming.runner import list_children, run_to_end
-from clickpulse.streaming.upsert import complete_attempt, write_attempt
+from clickpulse.streaming.runner import run_to_end, start
+from clickpulse.streaming.upsert import read_batches, write_attempt
 
 
 def lookup_results(clicks: DataFrame, catalog: DataFrame, sections: DataFrame) -> DataFrame:
@@ -35,16 +36,18 @@ def printed(results: DataFrame) -> DataFrame:
     return results.select(line.alias("line"))
 
 
-def read_results(spark, output: str) -> DataFrame:
-    """The rows the job wrote: one complete attempt per micro-batch."""
-    paths = [p for p in (complete_attempt(spark, f"{output}/rows/{name}")
-                         for name in sorted(list_children(spark, f"{output}/rows"))) if p]
-    return spark.read.parquet(*paths)
+def read_results(spark: SparkSession, output: str) -> DataFrame:
+    """The rows the job wrote."""
+    return read_batches(spark, f"{output}/rows")
 
 
 def run_lookup_job(topic_stream: DataFrame, catalog: Callable[[], DataFrame],
-                   sections: Callable[[], DataFrame], output: str, checkpoint: str) -> None:
-    """Enrich every valid click; ``catalog()`` and ``sections()`` read the lookup tables."""
+                   sections: Callable[[], DataFrame], output: str, checkpoint: str,
+                   live: bool = False) -> StreamingQuery:
+    """Enrich every valid click; ``catalog()`` and ``sections()`` read the lookup tables.
+
+    With ``live`` the query runs until stopped, else to the end of the input.
+    """
     valid = decode_clicks(topic_stream).where(F.col("error").isNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,4 +58,5 @@ def run_lookup_job(topic_stream: DataFrame, catalog: Callable[[], DataFrame],
         finally:
             results.unpersist()
 
-    run_to_end(valid.writeStream.foreachBatch(write_batch), checkpoint)
+    writer = valid.writeStream.foreachBatch(write_batch)
+    return start(writer, checkpoint, live=True) if live else run_to_end(writer, checkpoint)

@@ -46,6 +46,12 @@ def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     return path
 
 
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """What a job wrote below ``folder`` batch by batch: one complete attempt of each."""
+    paths = [complete_attempt(spark, f"{folder}/{name}") for name in sorted(list_children(spark, folder))]
+    return spark.read.parquet(*[path for path in paths if path])
+
+
 def _versions(spark: SparkSession, table: str) -> dict[int, str]:
     done = {}
     for name in list_children(spark, table):

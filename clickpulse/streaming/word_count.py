@@ -1,68 +1,51 @@
 """Streaming word counts: the running count per word, and hourly counts.
 
-The running count keeps one long per word in the state store
-(``applyInPandasWithState``).  Within a micro-batch, a word's tokens are
-sorted by ``(line_id, pos)`` before they are numbered, so the output is the
-same whatever the batch boundaries, as long as lines arrive in ``line_id``
-order across batches.  Each token is emitted exactly once (append mode); a
-restart resumes the counts from the checkpoint.  The rows of one word in one
-micro-batch are handled by one task, so ``max_files_per_trigger`` (or
-``maxOffsetsPerTrigger`` on Kafka) bounds that work.
+Each micro-batch is counted like a table, so that even a word with a third of
+all tokens is numbered by many tasks. What must outlive the batch is one total
+per word, in a keyed table with a version per batch: a batch replayed after a
+failure starts from the same totals and gives the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from clickpulse.functions.worker import ship_by_value
-from clickpulse.operators.words import hourly_word_counts, tokenize_lines
-from clickpulse.streaming import sinks
+from clickpulse.operators.words import hourly_word_counts, running_word_counts, tokenize_lines, word_totals
 from clickpulse.streaming.runner import run_to_end
-from clickpulse.streaming.upsert import REPLACE, merger
-
-ship_by_value(__name__)
+from clickpulse.streaming.upsert import ADD, merge_batch, read_batches, read_keyed_table, write_attempt
 
-RUNNING_SCHEMA = "line_id long, pos int, word string, n long"
-STATE_SCHEMA = "total long"
 
+def run_word_count_stream(lines_stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Number every token within its word, going on from earlier batches, to the end of the input.
 
-def _number_tokens(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["line_id", "pos"], kind="mergesort")
-    n = total + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(total + len(rows)),))
-    yield pd.DataFrame({"line_id": rows["line_id"].to_numpy(), "pos": rows["pos"].to_numpy(),
-                        "word": key[0], "n": n.to_numpy(dtype="int64")})
-
+    Lines must arrive in ``line_id`` order from batch to batch; inside one
+    their order plays no part.
+    """
+    totals = f"{output}/totals"
 
-def running_word_counts_stream(lines_stream: DataFrame) -> DataFrame:
-    """One row per token with the word's count so far, carried across batches."""
-    tokens = tokenize_lines(lines_stream)
-    return tokens.groupBy("word").applyInPandasWithState(
-        _number_tokens, RUNNING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    def number(batch: DataFrame, batch_id: int) -> None:
+        tokens = tokenize_lines(batch)
+        counts = running_word_counts(tokens)
+        earlier = read_keyed_table(batch.sparkSession, totals, before=batch_id)
+        if earlier is not None:
+            counts = (counts.join(earlier.withColumnRenamed("n", "_earlier"), "word", "left")
+                      .withColumn("n", F.col("n") + F.coalesce("_earlier", F.lit(0))))
+        write_attempt(counts.select("line_id", "pos", "word", "n"), f"{output}/rows/batch={batch_id}")
+        merge_batch(word_totals(tokens), batch_id, totals, ["word"], ["n"], ADD)
 
+    run_to_end(lines_stream.writeStream.foreachBatch(number), checkpoint)
 
-def run_word_count_stream(lines_stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Run the running word count to the end of the input into a Parquet folder."""
-    run_to_end(sinks.parquet_sink(running_word_counts_stream(lines_stream), output), checkpoint)
 
+def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The numbered tokens that the running count has written."""
+    return read_batches(spark, f"{output}/rows")
 
-def run_hourly_word_counts(lines_stream: DataFrame, table: str, checkpoint: str,
-                           allowed_lateness: str = "1 hour") -> None:
-    """Tokens per (arrival hour, word) in a keyed table, updated every batch.
 
-    Update mode emits the new totals of the windows a batch touched; they
-    replace the stored rows, so the table holds every window, the last one
-    included, and a replayed batch writes the same values again.  The
-    watermark on arrival time bounds the state kept for old hours.
-    """
-    tokens = tokenize_lines(lines_stream.withWatermark("ingest_ts", allowed_lateness), keep=("ingest_ts",))
-    counts = hourly_word_counts(tokens)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        merger(table, ["window_start", "word"], ["n"], REPLACE))
-    run_to_end(writer, checkpoint)
+def run_hourly_word_counts(lines_stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Tokens per (arrival hour, word) in a keyed table, to which each batch adds its own; late lines count too."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = hourly_word_counts(tokenize_lines(batch, keep=("ingest_ts",)))
+        merge_batch(counts, batch_id, table, ["window_start", "word"], ["n"], ADD)
 
+    run_to_end(lines_stream.writeStream.foreachBatch(add), checkpoint)

@@ -1,8 +1,8 @@
 """Reading the landed tables of one deployment from a folder.
 
 A deployment lands each table as ``<folder>/<name>.parquet``: the click topic,
-the consumer commit log, the text feed, and copies of the two lookup
-databases.  Reads are plain Parquet scans, so filters and column selections
+the consumer commit log, the text feed, copies of the two lookup databases, and
+the click archive and statistics topic that earlier runs wrote.  Reads are plain Parquet scans, so filters and column selections
 reach the files.
 """
 
@@ -18,6 +18,8 @@ TEXT_LINES = "text_lines"
 PAGE_CATALOG = "page_catalog"
 SITE_SECTIONS = "site_sections"
 CATALOG_CHANGES = "catalog_changes"
+CLICK_ARCHIVE = "click_archive"
+STATISTICS_TOPIC = "statistics_topic"
 
 
 def table_path(folder: str, name: str) -> str:

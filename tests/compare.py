@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("click_topic", "offset_commits", "text_lines", "page_catalog", "site_sections", "catalog_changes")
+TABLES = ("click_topic", "offset_commits", "text_lines", "page_catalog", "site_sections", "catalog_changes",
+          "click_archive", "statistics_topic")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

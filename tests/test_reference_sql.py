@@ -2,12 +2,12 @@
 
 import pytest
 
-from clickpulse.plans import clicks, consumers, ingest, lookups, streams, words
+from clickpulse.plans import archive, clicks, consumers, ingest, lookups, streams, words
 from clickpulse.plans.sql import reference_names, reference_sql
 from tests import compare
 from tests.conftest import data_root
 
-PLAN_MODULES = (ingest, clicks, lookups, consumers, words, streams)
+PLAN_MODULES = (archive, ingest, clicks, lookups, consumers, words, streams)
 REFERENCE_NAMES = reference_names()
 
 

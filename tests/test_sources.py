@@ -37,7 +37,7 @@ def test_synthetic_clicks_follow_the_generator_rule(spark):
 def test_click_count_writers_can_target_topics(spark, scratch, odd):
     from clickpulse.sources.topic import topic_stream
     from clickpulse.streaming.click_count import ClickCountPaths, TopicTargets, click_count_writers
-    writers = click_count_writers(lambda: topic_stream(spark, odd), ClickCountPaths(scratch),
+    writers = click_count_writers(lambda branch: topic_stream(spark, odd), ClickCountPaths(scratch),
                                   topics=TopicTargets("broker:9092", "output", "click-archive"))
     assert [name for name, _ in writers] == ["statistics", "archive", "quarantine"]
 

@@ -107,7 +107,7 @@ def test_live_job_runs_until_stopped(spark, scratch):
     source = f"{scratch}/topic"
     land_topic(synthetic_clicks(spark, 12000), source, "click_topic-0001.parquet")
     paths = ClickCountPaths(f"{scratch}/out")
-    queries = run_click_count_job(lambda: topic_stream(spark, source), paths, live=True)
+    queries = run_click_count_job(lambda branch: topic_stream(spark, source), paths, live=True)
     try:
         for query in queries:
             query.processAllAvailable()
@@ -124,8 +124,9 @@ def test_processing_time_counts_on_the_wall_clock(spark, scratch, odd):
     from clickpulse.sources.topic import read_topic, topic_stream
     from clickpulse.streaming.click_count import run_processing_time_job
     from clickpulse.streaming.upsert import read_keyed_table
-    run_processing_time_job(topic_stream(spark, odd), f"{scratch}/table", f"{scratch}/checkpoint", arrival_col=None)
-    table = read_keyed_table(spark, f"{scratch}/table")
+    paths = ClickCountPaths(scratch)
+    run_processing_time_job(lambda branch: topic_stream(spark, odd), paths, arrival_col=None)
+    table = read_keyed_table(spark, paths.statistics)
     total = table.agg(F.sum("click_count")).first()[0]
     assert total == valid_clicks(read_topic(spark, odd)).count()
     assert table.select("window_start", "page").distinct().count() == table.count()
