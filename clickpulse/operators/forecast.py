@@ -39,14 +39,13 @@ def forecast_hourly(series: DataFrame, horizon: int = 6, recent_hours: int = 6,
 
     Returns ``page, window_start, window_end, horizon, forecast_clicks``.
     ``last_hour_us`` / ``first_hour_us`` (epoch microseconds of hour starts)
-    fix the history span; by default it is taken from the series.
+    fix the history span; by default it is taken from the series, without
+    hours at its end that hold little more than stragglers.
     """
     if last_hour_us is None or first_hour_us is None:
-        span = series.agg(F.min(F.unix_micros("hour_start")).alias("lo"),
-                          F.max(F.unix_micros("hour_start")).alias("hi")).first()
-        # An empty series has no span and gives no forecast.
-        first_hour_us = (span["lo"] or 0) if first_hour_us is None else first_hour_us
-        last_hour_us = (span["hi"] or 0) if last_hour_us is None else last_hour_us
+        first, last = history_span(series)
+        first_hour_us = first if first_hour_us is None else first_hour_us
+        last_hour_us = last if last_hour_us is None else last_hour_us
     history = series.where(F.unix_micros("hour_start").between(first_hour_us, last_hour_us))
     hours = (last_hour_us - first_hour_us) // HOUR_US + 1
     days = max(hours / 24.0, 1.0)
@@ -59,7 +58,7 @@ def forecast_hourly(series: DataFrame, horizon: int = 6, recent_hours: int = 6,
                        .groupBy("page").agg(F.sum("seasonal").alias("expected")))
     recent = (history.where(F.unix_micros("hour_start") >= recent_start_us)
               .groupBy("page").agg(F.sum("clicks").alias("recent_sum")))
-    pages = history.select("page").distinct()
+    pages = series.select("page").distinct()
     level = (pages.join(recent, "page", "left").join(expected_recent, "page", "left")
              .select("page",
                      (F.coalesce("recent_sum", F.lit(0)) / recent_hours).alias("recent_mean"),
@@ -81,6 +80,16 @@ def forecast_hourly(series: DataFrame, horizon: int = 6, recent_hours: int = 6,
         F.greatest(forecast, F.lit(0.0)).alias("forecast_clicks"))
 
 
+def history_span(series: DataFrame) -> tuple[int, int]:
+    """First hour of a series and its last finished one, in epoch microseconds; zeros if it is empty.
+
+    An hour at the end counts as finished with a tenth of the median hour's clicks.
+    """
+    totals = series.groupBy(F.unix_micros("hour_start").alias("hour")).agg(F.sum("clicks").alias("n")).toPandas()  # a row per hour
+    finished = totals[totals["n"] >= totals["n"].median() / 10]
+    return (int(totals["hour"].min()), int(finished["hour"].max())) if len(totals) else (0, 0)
+
+
 def backtest(series: DataFrame, holdout_hours: int = 6, cutoff_us: int | None = None,
              **options) -> DataFrame:
     """Fit on the hours up to ``cutoff_us`` and join forecasts of the next ``holdout_hours`` with what happened.

@@ -7,26 +7,18 @@ and the same sketches can be kept per micro-batch and merged later.
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from clickpulse.functions.worker import ship_by_value
 
 #: HyperLogLog register exponent: 2^14 registers, about 0.8% relative error.
 HLL_LG_K = 14
 #: KLL sketch size: normalized rank error well under 1%.
 KLL_K = 2000
-#: Counters of the frequent-items summary: over-count at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 2000
-
-ship_by_value(__name__)
+#: Items that a frequent-items sketch tracks, and groups of tasks whose sketches are combined first.
+TRACKED_ITEMS = 10_000
+SKETCH_GROUPS = 256
 
 
 def approx_distinct(col: Column, lg_k: int = HLL_LG_K) -> Column:
@@ -40,100 +32,37 @@ def approx_quantiles_bigint(col: Column, quantiles, k: int = KLL_K) -> list[Colu
     return [F.kll_sketch_get_quantile_bigint(sketch, F.lit(q)) for q in quantiles]
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("sid", T.LongType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _reduce(counters: dict, k: int) -> int:
-    """Shrink to at most ``k`` counters by subtracting the (k+1)-th largest count; return it."""
-    if len(counters) <= k:
-        return 0
-    cut = heapq.nlargest(k + 1, counters.values())[-1]
-    for item in [i for i, c in counters.items() if c <= cut]:
-        del counters[item]
-    for item in counters:
-        counters[item] -= cut
-    return cut
-
-
-def _summary_rows(sid: int, counters: dict, decrement: int, total: int) -> pd.DataFrame:
-    """A summary as rows: one per counter, then the decrement row and the total row."""
-    items = list(counters.items())
-    return pd.DataFrame({
-        "sid": [sid] * (len(items) + 2),
-        "item": [i for i, _ in items] + [None, None],
-        "count": [c for _, c in items] + [decrement, total],
-        "is_total": [False] * len(items) + [False, True],
-    }).astype({"sid": "int64", "count": "int64"})
-
-
-def _summarize_partitions(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        decrement = 0
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for item, c in pdf["item"].value_counts().items():
-                counters[item] = counters.get(item, 0) + int(c)
-            decrement += _reduce(counters, k)
-        yield _summary_rows(TaskContext.get().partitionId(), counters, decrement, total)
-    return run
-
-
-def _merge_summaries(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        counted = pdf[pdf["item"].notna()]
-        counters = counted.groupby("item")["count"].sum().astype("int64").to_dict()
-        markers = pdf[pdf["item"].isna()]
-        decrement = int(markers.loc[~markers["is_total"], "count"].sum())
-        total = int(markers.loc[markers["is_total"], "count"].sum())
-        decrement += _reduce(counters, k)
-        return _summary_rows(int(pdf["sid"].iat[0]), counters, decrement, total)
-    return run
-
-
-def frequent_items(values: DataFrame, col: str, k: int = HEAVY_HITTER_COUNTERS,
-                   fan_in: int = 32) -> DataFrame:
-    """Mergeable Misra-Gries summary of ``col``: ``item, count, decrement, total``.
-
-    Each task keeps at most ``k`` counters while it streams its rows (null
-    values are not counted).  The partial summaries are merged in a tree of
-    ``fan_in`` summaries per merge, so no task ever holds more than
-    ``fan_in * (k + 2)`` rows.  For every item,
-    ``count <= true count <= count + decrement`` and
-    ``decrement <= total / (k + 1)``; an item missing from the summary has a
-    true count of at most ``decrement``.
+def frequent_items(values: DataFrame, col: str, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """One row with a frequent-items ``sketch`` of a column and the ``total`` of its non-null values.
+
+    Tasks are put in groups whose sketches are combined first, so that no task
+    merges the sketches of all.
     """
-    level = values.select(F.col(col).cast("string").alias("item")).mapInPandas(
-        _summarize_partitions(k), _SUMMARY_SCHEMA)
-    summaries = max(1, values.rdd.getNumPartitions())
-    while True:
-        level = (level.withColumn("sid", F.floor(F.col("sid") / fan_in).cast("bigint"))
-                 .groupBy("sid").applyInPandas(_merge_summaries(k), _SUMMARY_SCHEMA))
-        if summaries <= fan_in:
-            break
-        summaries = math.ceil(summaries / fan_in)
-    everything = Window.partitionBy()
-    decrement = F.max(F.when(F.col("item").isNull() & ~F.col("is_total"), F.col("count"))).over(everything)
-    total = F.max(F.when(F.col("is_total"), F.col("count"))).over(everything)
-    return (level.select("item", "count", decrement.alias("decrement"), total.alias("total"))
-            .where(F.col("item").isNotNull()))
-
-
-def heavy_hitters(values: DataFrame, col: str, share: float = 0.01,
-                  k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Items holding at least ``share`` of all rows, with an over-estimate of their count.
-
-    Reported estimates are ``count + decrement``: never below the true count
-    and at most ``total / (k + 1)`` above it.  Every item at or above the
-    share is reported; none below ``share - 1/(k+1)`` of the rows can be.
+    group = (F.spark_partition_id() % SKETCH_GROUPS).alias("tasks")
+    parts = (values.where(F.col(col).isNotNull()).groupBy(group)
+             .agg(F.expr(f"approx_top_k_accumulate(`{col}`, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("total")))
+    return combined_items(parts.drop("tasks"), tracked)
+
+
+def combined_items(sketches: DataFrame, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """One ``sketch`` and ``total`` in place of several; no row if there are none."""
+    # Without a key, tasks without rows would add sketches of no type, which can't be combined.
+    return (sketches.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+                                                        F.sum("total").alias("total")).drop("all"))
+
+
+def items_above(sketch: DataFrame, col: str, share: float) -> DataFrame:
+    """Items of a sketch that hold at least ``share`` of all values, with ``est_count``.
+
+    An estimate is never below the true count, and above it by less than a
+    thousandth of the total with the default number of tracked items.
     """
-    summary = frequent_items(values, col, k)
-    est = F.col("count") + F.col("decrement")
-    return (summary.where(est >= F.lit(share) * F.col("total"))
-            .select(F.col("item").alias(col), est.cast("bigint").alias("est_count")))
+    most = math.ceil(2 / share)  # more than can hold such a share, over-counts included
+    return (sketch.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+            .where(F.col("count") >= F.lit(share) * F.col("total"))
+            .select(F.col("item").alias(col), F.col("count").alias("est_count")))
+
+
+def heavy_hitters(values: DataFrame, col: str, share: float = 0.01) -> DataFrame:
+    """Items holding at least ``share`` of all rows, with an estimate of their count, in one pass."""
+    return items_above(frequent_items(values, col), col, share)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators import forecast, lateness, metrics, page_stats, profiles, sketches
 from clickpulse.operators import windows as win
 from clickpulse.plans.common import click_counts, clicks, decoded
+from clickpulse.session import work_path
 
 
 def click_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,10 @@ def heavy_hitter_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per page for each of the next six arrival hours after the data ends."""
-    return forecast.forecast_hourly(forecast.hourly_series(clicks(spark, folder, keep=("log_ts",))))
+    # Clicks per page and hour are read several times; the topic is read once.
+    path = work_path(spark, "page_traffic_forecast")
+    forecast.hourly_series(clicks(spark, folder, keep=("log_ts",))).write.parquet(path)
+    return forecast.forecast_hourly(spark.read.parquet(path))
 
 
 def page_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

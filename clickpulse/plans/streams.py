@@ -132,5 +132,5 @@ def heavy_hitter_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Pages with at least 1% of valid clicks, tracked over the topic stream in bounded state."""
     root = work_path(spark, "heavy_hitter_pages_stream")
     valid = decode_clicks(_topic(spark, folder)).where(F.col("error").isNull()).select("page")
-    heavy_hitters.run_heavy_hitters(valid, "page", f"{root}/heavy", f"{root}/_checkpoint", share=0.01)
-    return read_keyed_table(spark, f"{root}/heavy").select("page", F.col("est_count").alias("est_clicks"))
+    heavy_hitters.run_heavy_hitters(valid, "page", f"{root}/heavy", f"{root}/_checkpoint")
+    return heavy_hitters.read_heavy_hitters(spark, "page", f"{root}/heavy").select("page", F.col("est_count").alias("est_clicks"))

@@ -1,77 +1,30 @@
 """Heavy hitters over a stream with bounded memory.
 
-Each micro-batch is summarized in parallel: every task keeps a Misra-Gries
-summary of at most ``k`` counters over its rows.  Only these small
-summaries reach the single keyed state, which merges them into the running
-summary and again keeps at most ``k`` counters, so the state never grows
-with the stream.  After every batch the current heavy set (estimated count
-at least ``share`` of all rows so far) is written as a new version of a
-table.
+Each micro-batch becomes one frequent-items sketch, which is combined with the
+sketch of all batches before it. Both are of a fixed size, so the work and the
+stored state don't grow with the stream, and a batch replayed after a failure
+starts from the same sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from clickpulse.functions.worker import ship_by_value
-from clickpulse.operators.sketches import (_SUMMARY_SCHEMA, HEAVY_HITTER_COUNTERS, _reduce,
-                                           _summarize_partitions)
+from clickpulse.operators.sketches import combined_items, frequent_items, items_above
 from clickpulse.streaming.runner import run_to_end
-from clickpulse.streaming.upsert import write_version
-
-ship_by_value(__name__)
-
-SUMMARY_OUT = "item string, count long, decrement long, total long"
-STATE = "items array<string>, counts array<long>, decrement long, total long"
-
-
-def _merge_into_state(k: int):
-    def merge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            items, counts, decrement, total = state.get
-            counters = dict(zip(items, counts))
-        else:
-            counters, decrement, total = {}, 0, 0
-        for pdf in chunks:
-            for item, count, is_total in zip(pdf["item"], pdf["count"], pdf["is_total"]):
-                if item is None:
-                    if is_total:
-                        total += int(count)
-                    else:
-                        decrement += int(count)
-                else:
-                    counters[item] = counters.get(item, 0) + int(count)
-        decrement += _reduce(counters, k)
-        state.update((list(counters), [int(c) for c in counters.values()], int(decrement), int(total)))
-        yield pd.DataFrame({"item": list(counters), "count": list(counters.values()),
-                            "decrement": decrement, "total": total},
-                           columns=["item", "count", "decrement", "total"]).astype(
-            {"count": "int64", "decrement": "int64", "total": "int64"})
-    return merge
+from clickpulse.streaming.upsert import read_keyed_table, write_version
 
 
-def frequent_items_stream(values: DataFrame, col: str, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """The running Misra-Gries summary of a streaming column (update mode, one row per counter)."""
-    partial = values.select(F.col(col).cast("string").alias("item")).mapInPandas(
-        _summarize_partitions(k), _SUMMARY_SCHEMA)
-    return (partial.withColumn("_root", F.lit(0)).groupBy("_root")
-            .applyInPandasWithState(_merge_into_state(k), SUMMARY_OUT, STATE, "update",
-                                    GroupStateTimeout.NoTimeout))
+def run_heavy_hitters(values: DataFrame, col: str, table: str, checkpoint: str) -> None:
+    """Keep the sketch of a streaming column in ``table``, with a version per micro-batch."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sketch = frequent_items(batch, col)
+        earlier = read_keyed_table(batch.sparkSession, table, before=batch_id)
+        write_version(sketch if earlier is None else combined_items(earlier.unionByName(sketch)), table, batch_id)
 
+    run_to_end(values.writeStream.foreachBatch(add), checkpoint)
 
-def run_heavy_hitters(values: DataFrame, col: str, table: str, checkpoint: str, share: float = 0.01,
-                      k: int = HEAVY_HITTER_COUNTERS) -> None:
-    """Write the heavy set ``<col>, est_count`` after every micro-batch as a new table version."""
-    def write_batch(summary: DataFrame, batch_id: int) -> None:
-        est = F.col("count") + F.col("decrement")
-        heavy = (summary.where(est >= F.lit(share) * F.col("total"))
-                 .select(F.col("item").alias(col), est.cast("bigint").alias("est_count")))
-        write_version(heavy, table, batch_id)
 
-    summary = frequent_items_stream(values, col, k)
-    run_to_end(summary.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+def read_heavy_hitters(spark: SparkSession, col: str, table: str, share: float = 0.01) -> DataFrame:
+    """Items with at least ``share`` of all values seen so far, with ``est_count``."""
+    return items_above(read_keyed_table(spark, table), col, share)

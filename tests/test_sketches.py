@@ -13,13 +13,22 @@ def test_heavy_hitters_bounds(spark):
         F.when(F.col("id") % 3 == 0, F.lit("0")).otherwise((F.col("id") % 997).cast("string")).alias("item"))
     n = 60000
     exact = {r["item"]: r["count"] for r in values.groupBy("item").count().collect()}
-    got = {r["item"]: r["est_count"] for r in heavy_hitters(values, "item", share=0.01, k=200).collect()}
+    got = {r["item"]: r["est_count"] for r in heavy_hitters(values, "item", share=0.01).collect()}
     for item, f in exact.items():
         if f >= 0.01 * n:
             assert item in got
     for item, est in got.items():
-        assert exact[item] <= est <= exact[item] + n / 201
-        assert exact[item] >= 0.01 * n - n / 201
+        assert exact[item] <= est <= exact[item] + 0.001 * n
+        assert exact[item] >= 0.009 * n
+
+
+def test_heavy_hitters_among_very_many_items(spark):
+    # Made up: two heavy items, and a tail far longer than the sketch.
+    values = spark.range(0, 600000, numPartitions=12).select(F.when(F.col("id") % 50 == 0, "a").when(F.col("id") % 50 == 1, "b")
+                                                             .otherwise(F.col("id").cast("string")).alias("item"))
+    got = {r["item"]: r["est_count"] for r in heavy_hitters(values, "item").collect()}
+    assert set(got) == {"a", "b"} and all(12000 <= n <= 12600 for n in got.values())
+    assert heavy_hitters(values.limit(0), "item").count() == 0
 
 
 def test_heavy_hitter_pages_within_bounds(spark, sf001):
@@ -62,8 +71,7 @@ def test_sketch_expressions(spark):
 
 
 def test_heavy_hitters_over_a_stream_of_batches(spark, scratch):
-    from clickpulse.streaming.heavy_hitters import run_heavy_hitters
-    from clickpulse.streaming.upsert import read_keyed_table
+    from clickpulse.streaming.heavy_hitters import read_heavy_hitters, run_heavy_hitters
     # Made-up skewed page stream landed as three files.
     source = f"{scratch}/pages"
     for i in range(3):
@@ -72,11 +80,11 @@ def test_heavy_hitters_over_a_stream_of_batches(spark, scratch):
                 F.concat(F.lit("/p"), (F.col("id") % (50 + 400 * i)).cast("string"))).alias("page")
         ).write.parquet(f"{source}/pages-{i}.parquet")
     stream = spark.readStream.schema("page string").parquet(f"{source}/pages-*.parquet")
-    run_heavy_hitters(stream, "page", f"{scratch}/heavy", f"{scratch}/checkpoint", share=0.01, k=300)
-    got = {r["page"]: r["est_count"] for r in read_keyed_table(spark, f"{scratch}/heavy").collect()}
+    run_heavy_hitters(stream, "page", f"{scratch}/heavy", f"{scratch}/checkpoint")
+    got = {r["page"]: r["est_count"] for r in read_heavy_hitters(spark, "page", f"{scratch}/heavy").collect()}
     all_rows = spark.read.parquet(f"{source}/pages-*.parquet")
     n = all_rows.count()
     exact = {r["page"]: r["count"] for r in all_rows.groupBy("page").count().collect()}
     assert {p for p, f in exact.items() if f >= 0.01 * n} <= set(got)
     for page, est in got.items():
-        assert exact[page] <= est <= exact[page] + n / 301
+        assert exact[page] <= est <= exact[page] + 0.001 * n
