@@ -71,3 +71,15 @@ def test_pages(spark):
     got = sorted((row["page_id"] or 0, row["text"]) for row in extraction.extract_main_text(pages).collect())
     assert got == [(0, "x"), (1, "Big & small\n\nOne two three\n\nFour é"), (2, ""), (3, ""), (4, "apples"), (5, "pears"), (5, "pears")]
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_names_do_not_rule_out_what_holds_the_article():
+    story = "<p>Lead</p><article class='post comments-open'><p>Story</p><p class='share'>Share</p></article>"
+    article = [(extraction.OPEN, "Lead"), (extraction.ARTICLE, "Story")]
+    assert extraction.page_blocks(f"<html class='no-sidebar'><body class='single has-sidebar'>{story}</body></html>") == article
+    assert extraction.page_blocks(f"<div class='layout no-sidebar'>{story}</div><div class='sidebar'>Links</div>") == article
+    assert extraction.page_blocks(f"<div id='sidebar-layout'>{story}</div><p class='menu'>Left open") == article
+    assert extraction.page_blocks("<main class='widget'><div class='social'><p>Lead</p><article>Story</article></div></main>") == [
+        (extraction.ARTICLE, "Lead"), (extraction.ARTICLE, "Story")]
+    assert extraction.page_blocks("<div class='layout no-sidebar'>One <b class='ad'>two<p>three</p>four</b> five</div>") == [
+        (extraction.OPEN, "One"), (extraction.OPEN, "five")]
