@@ -83,3 +83,14 @@ def test_names_do_not_rule_out_what_holds_the_article():
         (extraction.ARTICLE, "Lead"), (extraction.ARTICLE, "Story")]
     assert extraction.page_blocks("<div class='layout no-sidebar'>One <b class='ad'>two<p>three</p>four</b> five</div>") == [
         (extraction.OPEN, "One"), (extraction.OPEN, "five")]
+
+
+def test_what_few_pages_of_a_large_host_share_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 2)
+    notice = "this notice stands on only three pages of the whole host"
+    rows = [(n, f"http://large.example/{n}", f"<p>story {n}</p>" + f"<p>{notice}</p>" * (n % 20 == 0)) for n in range(60)]
+    rows += [(60, "http://other.example/", f"<p>{notice}</p>"), (61, "http://large.example/61", "<article>Own</article>"),
+             (62, "http://large.example/62", f"<article>{notice} too</article>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {row["page_id"]: row["text"] for row in extraction.extract_main_text(pages).collect()}
+    assert got == {n: f"story {n}" for n in range(60)} | {60: notice, 61: "Own", 62: f"{notice} too"}
