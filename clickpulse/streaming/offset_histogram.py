@@ -5,8 +5,9 @@ Per page, the state holds the all-time click count and the latest
 micro-batch merges its clicks into that sample (a partial selection, not a
 sort of the batch), updates the count and emits the page's statistics in
 update mode; a keyed table keeps the newest row per page.  At the end of the
-input the table equals the table form of the histogram.  A page's clicks of
-one micro-batch are handled by one task, so the trigger size bounds that work.
+input the table equals the table form of the histogram.  The tasks that read a
+micro-batch pass on only the latest clicks of each page and how many there
+were, so a page with many clicks is not left to the one task with its state.
 """
 
 from __future__ import annotations
@@ -31,6 +32,34 @@ STATE_SCHEMA = "n_total long, seqs array<long>, parts array<int>, offsets array<
 _VALUES = ("n_total", "n", "min_seq", "max_seq", "mean_seq", "stddev_seq",
            "p50", "p75", "p95", "p98", "p99", "p999")
 
+#: Clicks that a reading task holds before it thins them out.
+TASK_CLICKS = 1 << 18
+
+
+def _thinned(clicks: pd.DataFrame) -> pd.DataFrame:
+    """Each page's latest clicks; the very latest also counts those left out."""
+    clicks = clicks.iloc[np.lexsort((clicks["src_offset"], clicks["src_partition"], clicks["seq"]))]
+    pages = clicks.groupby("page", sort=False, dropna=False)
+    later = pages.cumcount(ascending=False)
+    clicks = clicks.assign(clicks=pages["clicks"].transform("sum").where(later == 0, 0))
+    return clicks[later < RESERVOIR_SIZE]
+
+
+def latest_clicks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The latest clicks per page of one task's input, with ``clicks`` adding up to all of them."""
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk.assign(clicks=1))
+        size += len(chunk)
+        if size >= TASK_CLICKS:
+            held = [_thinned(pd.concat(held))]
+            size = len(held[0])
+            if size > TASK_CLICKS // 2:  # many pages with few clicks each
+                yield held[0]
+                held, size = [], 0
+    if size:
+        yield _thinned(pd.concat(held))
+
 
 def _latest(seqs: np.ndarray, parts: np.ndarray, offsets: np.ndarray, size: int):
     """The ``size`` greatest rows by (seq, part, offset)."""
@@ -50,7 +79,7 @@ def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         n_total, seqs = 0, np.empty(0, dtype="int64")
         parts, offsets = np.empty(0, dtype="int32"), np.empty(0, dtype="int64")
     for chunk in chunks:
-        n_total += len(chunk)
+        n_total += int(chunk["clicks"].sum())
         seqs = np.concatenate([seqs, chunk["seq"].to_numpy(dtype="int64")])
         parts = np.concatenate([parts, chunk["src_partition"].to_numpy(dtype="int32")])
         offsets = np.concatenate([offsets, chunk["src_offset"].to_numpy(dtype="int64")])
@@ -71,6 +100,7 @@ def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
 def offset_histogram_stream(valid_clicks: DataFrame) -> DataFrame:
     """Per-page histogram rows, re-emitted whenever a page gets clicks (update mode)."""
     return (valid_clicks.select("page", "seq", "src_partition", "src_offset")
+            .mapInPandas(latest_clicks, "page string, seq long, src_partition int, src_offset long, clicks long")
             .groupBy("page")
             .applyInPandasWithState(_update, STATS_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.NoTimeout))

@@ -101,6 +101,17 @@ def test_offset_histogram_stream_equals_table_form_across_batches(spark, scratch
     assert compare.diff(compare.spark_rows(expected), compare.spark_rows(got.select(*expected.columns))) == ""
 
 
+def test_reading_tasks_pass_on_only_the_latest_clicks_of_a_page(monkeypatch):
+    import pandas as pd
+    from clickpulse.streaming import offset_histogram
+    monkeypatch.setattr(offset_histogram, "TASK_CLICKS", 3000)
+    clicks = pd.DataFrame({"page": ["hot"] * 9999 + ["cold"], "seq": range(10000), "src_partition": 0, "src_offset": range(10000)})
+    clicks = clicks.sample(frac=1, random_state=1)
+    got = pd.concat(offset_histogram.latest_clicks(clicks[at:at + 700] for at in range(0, 10000, 700)))
+    assert got.groupby("page")["clicks"].sum().to_dict() == {"hot": 9999, "cold": 1}
+    assert sorted(got["seq"]) == list(range(9499, 10000))
+
+
 def test_live_job_runs_until_stopped(spark, scratch):
     from clickpulse.sources.topic import topic_stream
     from clickpulse.streaming.click_count import run_click_count_job
