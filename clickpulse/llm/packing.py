@@ -13,6 +13,7 @@ sequences as the numbers allow.  Spark then deals the places out to the pieces.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,17 +28,20 @@ from clickpulse.tables import read_table
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+
+#: Pieces that leave the tokenizing worker at once.
+PIECES_PER_STEP = 10_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH,
                  end_id: int = END_ID) -> DataFrame:
-    """Token ids of ``docs`` (doc_id, text) in pieces of at most ``sequence_length``.
+    """``docs`` (doc_id, text) in pieces of at most ``sequence_length`` token ids.
 
     Returns doc_id, piece (from 0), start (ids of the document before the
-    piece), length and ids (unsigned little-endian 32-bit integers).  A null or
-    empty text is a document of its end id alone.  Rows that repeat are
-    documents of their own; other columns play no part.
+    piece), length and ids_crc32 (of the piece's ids as unsigned little-endian
+    32-bit integers).  A null or empty text is a document of its end id alone.
+    Rows that repeat are documents of their own; other columns play no part.
     """
     end = int(end_id).to_bytes(4, "little")
 
@@ -48,9 +52,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = SE
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
                 ids += end
                 for piece, (start, stop) in enumerate(piece_bounds(len(ids) // 4, sequence_length)):
-                    rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop]))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]) \
-                .astype({"doc_id": "Int64"})
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                if len(rows) >= PIECES_PER_STEP:
+                    yield frame(rows)
+                    rows = []
+            yield frame(rows)
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES)
 
@@ -168,10 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     One row per piece: doc_id, piece, start, length, ids_crc32 (of the piece's
     ids), sequence_id and offset.
     """
-    pieces = token_pieces(docs, tokenizer_file)
-    digests = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                     "pieces")
-    return pack(digests, ("doc_id", "piece", "ids_crc32"))
+    return pack(stored(token_pieces(docs, tokenizer_file), "pieces"), ("doc_id", "piece", "ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from clickpulse.llm.storage import worker_state
 
 #: Words remembered per worker process, about 200 bytes each.  Words beyond it
 #: are encoded every time they occur.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
 
 #: Characters split into words at once; a word takes ten times its length while it is handled.
 CHARACTERS_PER_STEP = 1_000_000
@@ -33,7 +33,11 @@ _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file, remembering the ids of words."""
+    """Encodes texts with a ``tokenizers`` file, remembering the ids of words.
+
+    A text that spells a special token, such as ``<|endoftext|>``, gets the ids
+    of these characters, so that no document can smuggle in a control token.
+    """
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
