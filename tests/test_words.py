@@ -8,7 +8,7 @@ from clickpulse.operators.words import running_word_counts, tokenize_lines, top_
 from clickpulse.plans.words import word_count_job
 from clickpulse.schemas import TEXT_LINES_SCHEMA
 from clickpulse.sources.text import text_lines_stream
-from clickpulse.streaming.word_count import run_word_count_stream
+from clickpulse.streaming.word_count import read_word_counts, run_word_count_stream
 
 
 @pytest.mark.parametrize("text,expected", [
@@ -51,7 +51,7 @@ def test_stream_continues_counts_across_batches_and_restarts(spark, scratch, sf0
         part = lines.where((F.col("line_id") >= bounds[i]) & (F.col("line_id") < bounds[i + 1]))
         part.coalesce(1).write.parquet(f"{source}/text_lines-{i:04d}.parquet")
         run_word_count_stream(text_lines_stream(spark, source), out, checkpoint)
-    got = spark.read.parquet(out)
+    got = read_word_counts(spark, out)
     expected = word_count_job(spark, sf001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
