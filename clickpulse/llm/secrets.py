@@ -10,7 +10,7 @@ Spark's own expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
@@ -19,6 +19,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.storage import stored
 from clickpulse.tables import read_table
 
 
@@ -43,6 +44,10 @@ SPANS = "array<struct<start:int,rule:int,kind:string,end:int>>"
 #: More alternatives than this make a part of a pattern count as unknown.
 MOST_ALTERNATIVES = 64
 
+#: Matches merged at once, and code points of a text in one chunk.
+BLOCK = 128
+CHUNK = 1024
+
 #: Stands for text that a pattern leaves open.
 _GAP = "\0"
 
@@ -106,6 +111,36 @@ def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return met.groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_set("kind").alias("_kinds"))
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of whole numbers, all up to it merged (sums, or the greatest), from 0 on.
+
+    Blocks are merged first, so that each number only looks back through its own
+    block and a text with very many matches takes time in proportion.
+    """
+    def merged(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), merge)
+
+    def through(values: Column, before: Column) -> Column:
+        return F.transform(values, lambda _, at: merge(
+            F.get(before, _block(at)), merged(F.slice(values, _block(at) * BLOCK + 1, at % BLOCK + 1))))
+
+    def in_blocks(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), _block(F.size(values))), lambda block: merged(F.slice(values, block * BLOCK + 1, BLOCK)))
+        before = named(blocks, lambda blocks: F.transform(blocks, lambda _, block: merged(F.slice(blocks, 1, block))))
+        return named(before, lambda before: through(values, before))
+
+    return named(values, in_blocks)
+
+
+def _block(at: Column) -> Column:
+    return F.floor(at / BLOCK).cast("int")
+
+
 def spans_of(text: Column, rule: Rule, number: int) -> Column:
     """Every match of a rule, leftmost first and without overlaps, by code points.
 
@@ -113,21 +148,19 @@ def spans_of(text: Column, rule: Rule, number: int) -> Column:
     to the places.
     """
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("between"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("measured"))
+    parts = F.transform(
+        F.arrays_zip(F.split(text, rule.pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+                     F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("measured")),
+        lambda part: F.struct(F.length(part["between"]).alias("between"), F.coalesce(F.length(part["found"]), F.lit(0)).alias("found"),
+                              F.coalesce(F.length(part["measured"]) >= rule.least, F.lit(False)).alias("kept")))
 
-    def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        keep = F.coalesce(F.length(part["measured"]) >= rule.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda part: part["between"] + part["found"]), lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda part, end: F.when(part["kept"], F.struct(
+            (end - part["found"]).alias("start"), F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))))
+        return F.array_compact(spans).cast(SPANS)
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(parts, nothing, add, lambda last: last["spans"])
+    return named(parts, lambda parts: F.when(F.exists(parts, lambda part: part["kept"]), placed(parts)).otherwise(F.array().cast(SPANS)))
 
 
 def find_secrets(docs: DataFrame, name: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -137,7 +170,7 @@ def find_secrets(docs: DataFrame, name: str, rules: Sequence[Rule] = RULES) -> D
     places count code points and an end is exclusive. Null and empty texts have
     none. Repeated rows and documents without an id are searched like others.
     """
-    found = candidates(docs, rules)
+    found = stored(candidates(docs, rules), "candidates")  # few enough to leave the texts where they are, as a rule
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_found_in"]), "left")
     spans = []
     for number, rule in enumerate(rules):
@@ -150,16 +183,25 @@ def find_secrets(docs: DataFrame, name: str, rules: Sequence[Rule] = RULES) -> D
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """The text with every stretch that secrets cover replaced by ``mark``."""
-    def cut(so_far: Column, span: Column) -> Column:
-        fresh = F.when(span["start"] >= so_far["at"],
-                       F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"]),
-                                F.lit(mark))).otherwise(so_far["text"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), fresh.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(secrets) > 0, F.aggregate(
-        secrets, start, cut, lambda last: F.concat(last["text"], F.substring(text, last["at"] + 1, F.length(text))))
-    ).otherwise(text)
+    def cut(chunks: Column, start: Column, end: Column) -> Column:
+        """Code points from ``start`` to ``end``, looked for in their own chunks alone."""
+        first = F.floor(start / CHUNK).cast("int")
+        near = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+        return F.substring(near, start % CHUNK + 1, end - start)
+
+    def without(chunks: Column) -> Column:
+        reached = running(F.transform(secrets, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+        return named(reached, lambda reached: kept(chunks, reached))
+
+    def kept(chunks: Column, reached: Column) -> Column:
+        before = F.transform(secrets, lambda span, at: F.struct(
+            F.coalesce(F.get(reached, at - 1), F.lit(0)).alias("from"), span["start"].alias("to")))
+        between = F.transform(F.filter(before, lambda gap: gap["from"] <= gap["to"]), lambda gap: cut(chunks, gap["from"], gap["to"]))
+        rest = cut(chunks, F.element_at(reached, -1), F.length(text))
+        return F.array_join(F.concat(between, F.array(rest)), mark)
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return F.when(F.size(secrets) > 0, named(chunks, without)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

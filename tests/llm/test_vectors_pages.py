@@ -64,12 +64,13 @@ PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><bo
 def test_pages(spark):
     shared = "all rights are reserved by the owners of this site"
     open_page = "<body><p>{}</p><p>" + shared + "</p></body>"
+    apples, pears = "apples ripen late in the year and keep until spring", "pears are picked before they are ripe and soon go soft"
     rows = [(1, "https://a.example/1", PAGE, 0), (2, None, None, 0), (3, "not a url", "", 0), (None, "https://b.example/", "<p>x", 0),
-            (4, "http://c.example/1", open_page.format("apples"), 0), (5, "http://c.example/2", open_page.format("pears"), 0),
-            (5, "http://c.example/2", open_page.format("pears"), 0)]
+            (4, "http://c.example/1", open_page.format(apples), 0), (5, "http://c.example/2", open_page.format(pears), 0),
+            (5, "http://c.example/2", open_page.format(pears), 0)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, part int")
     got = sorted((row["page_id"] or 0, row["text"]) for row in extraction.extract_main_text(pages).collect())
-    assert got == [(0, "x"), (1, "Big & small\n\nOne two three\n\nFour é"), (2, ""), (3, ""), (4, "apples"), (5, "pears"), (5, "pears")]
+    assert got == [(0, "x"), (1, "Big & small\n\nOne two three\n\nFour é"), (2, ""), (3, ""), (4, apples), (5, pears), (5, pears)]
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -87,10 +88,40 @@ def test_names_do_not_rule_out_what_holds_the_article():
 
 def test_what_few_pages_of_a_large_host_share_is_cut(spark, monkeypatch):
     monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 2)
+    stories = {n: " ".join(f"w{n}x{i}" for i in range(20)) for n in range(60)}
     notice = "this notice stands on only three pages of the whole host"
-    rows = [(n, f"http://large.example/{n}", f"<p>story {n}</p>" + f"<p>{notice}</p>" * (n % 20 == 0)) for n in range(60)]
+    rows = [(n, f"http://large.example/{n}", f"<p>{stories[n]}</p>" + f"<p>{notice}</p>" * (n % 20 == 0)) for n in range(60)]
     rows += [(60, "http://other.example/", f"<p>{notice}</p>"), (61, "http://large.example/61", "<article>Own</article>"),
              (62, "http://large.example/62", f"<article>{notice} too</article>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {row["page_id"]: row["text"] for row in extraction.extract_main_text(pages).collect()}
-    assert got == {n: f"story {n}" for n in range(60)} | {60: notice, 61: "Own", 62: f"{notice} too"}
+    assert got == stories | {60: notice, 61: "Own", 62: f"{notice} too"}
+
+
+def test_markup_of_common_pages():
+    def text(html):
+        return [text for _, text in extraction.page_blocks(html)]
+
+    story = "<h1>Story</h1><p>A long story about the town, its river and the people who live there.</p>"
+    told = ["Story", "A long story about the town, its river and the people who live there."]
+    assert text(f"<body><form id=aspnetForm><div class=menu>Home</div><article>{story}</article></form>") == told
+    assert text(f"<body><form id=aspnetForm><div class=menu>Home</div><div>{story}</div></form>") == told
+    assert text(f"<html><head><title>T</title><body>{story}") == told and text(f"<head><title>T</title>{story}") == told
+    assert text(f"<article>{story}<div class='social-history'>Guilds</div><p id='notice-period'>Three weeks</p></article>") == [
+        *told, "Guilds", "Three weeks"]
+    assert text(f"<section class='ad-hoc'>Ad hoc</section>{story}") == ["Ad hoc", *told]
+    assert text(f"<article><p class=ad>Buy!<div>More</div>{story}</article>") == ["More", *told]
+    assert text(f"{story}<ul><li>One<li class=share>Share<li>Three</ul>") == [*told, "One", "Three"]
+    for comments in ("<ol class='commentlist'><li><article class='comment-body'>First!</article></ol>",
+                     "<div id='reader-replies'>First!</div>", "<div class='comments-area'><p>First!</div>"):
+        assert text(f"<article>{story}</article>{comments}") == told and text(f"<div>{story}</div>{comments}") == told
+
+
+def test_copies_of_a_story_keep_it_and_lose_the_boilerplate(spark):
+    menu = "front page news sport culture weather travel letters archive contact help"
+    stories = [" ".join(f"w{(n * 37 + i * i) % 1009}" for i in range(60)) for n in range(8)]
+    rows = [(n, f"http://paper.example/{n}", f"<div><div>{menu}</div><div>{story}</div></div>") for n, story in enumerate(stories)]
+    rows.append((100, "http://paper.example/0?print=1", f"<div>Print version</div><div>{stories[0]}</div>"))
+    got = {row["page_id"]: row["text"] for row in extraction.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(stories)) | {100: f"Print version\n\n{stories[0]}"}
