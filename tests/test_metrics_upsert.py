@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.consumers import consumer_lag, group_positions, offset_rewinds
 from clickpulse.operators.metrics import observe_stages, recent_offset_stats
+from clickpulse.streaming import upsert
 from clickpulse.streaming.upsert import ADD, REPLACE, merge_batch, read_keyed_table
 
 
@@ -48,6 +49,26 @@ def test_merge_is_idempotent_on_replay(spark, scratch):
     assert sorted(tuple(r) for r in read_keyed_table(spark, replace).collect()) == [("k1", 5), ("k2", 2), ("k3", 1)]
 
 
+def test_a_batch_writes_only_its_own_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "FAN_IN", 2)
+    table, totals, latest = f"{scratch}/stats", {}, {}
+    for batch in range(9):
+        rows = [(key, batch + key) for key in range(batch, batch + 3)] + [(None, 1)]
+        for key, n in rows:
+            totals[key], latest[key] = totals.get(key, 0) + n, n
+        df = spark.createDataFrame(rows, "k long, n long")
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            merge_batch(df, batch, table, ["k"], ["n"], ADD)
+            merge_batch(df, batch, f"{scratch}/latest", ["k"], ["n"], REPLACE)
+        assert dict(map(tuple, read_keyed_table(spark, table).collect())) == totals
+        assert dict(map(tuple, read_keyed_table(spark, f"{scratch}/latest").collect())) == latest
+        own = upsert.complete_attempt(spark, f"{table}/delta={batch}")
+        assert sorted(map(tuple, spark.read.parquet(own).collect()), key=str) == sorted(rows, key=str)
+    names = upsert.list_children(spark, table)
+    assert {"run=0-1", "run=0-3", "run=4-5", "run=0-7"} <= set(names) and len(upsert._pieces(spark, table)) == 2
+    assert read_keyed_table(spark, table, before=1).count() == 4
+
+
 COMMITS = "group_id string, topic string, msg_partition int, committed_offset long, commit_ts timestamp, commit_meta string"
 
 
