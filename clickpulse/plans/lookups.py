@@ -18,7 +18,8 @@ from clickpulse.streaming.upsert import read_keyed_table
 from clickpulse.tables import CATALOG_CHANGES, PAGE_CATALOG, SITE_SECTIONS
 
 
-SMALLEST_LIVE_PATH_QUERY = "SELECT min(path) AS path FROM page_catalog WHERE is_live"
+#: Spark takes the least path, as databases order text by their own collations.
+LIVE_PATHS_QUERY = "SELECT path, is_live FROM page_catalog WHERE is_live"
 
 
 def lookup_table(spark: SparkSession, folder: str, name: str, database: Database | None = None) -> DataFrame:
@@ -30,11 +31,9 @@ def lookup_table(spark: SparkSession, folder: str, name: str, database: Database
 
 def scalar_lookup(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Every click with the least live path of the page catalog (queried once)."""
-    if database is None:
-        value = lk.smallest_live_path(table(spark, folder, PAGE_CATALOG))
-    else:
-        value = read_jdbc(spark, query_options(database, SMALLEST_LIVE_PATH_QUERY))
-    return lk.scalar_lookup(clicks(spark, folder), value).select("src_partition", "src_offset", "result")
+    catalog = table(spark, folder, PAGE_CATALOG) if database is None else \
+        read_jdbc(spark, query_options(database, LIVE_PATHS_QUERY))
+    return lk.scalar_lookup(clicks(spark, folder), lk.smallest_live_path(catalog)).select("src_partition", "src_offset", "result")
 
 
 def keyed_lookup(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:

@@ -60,19 +60,24 @@ def click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_count_processing_time_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrival-time window counts kept in a keyed table by a stream."""
+    """Arrival-time window counts, published as statistics messages once all input is counted."""
     paths = cc.ClickCountPaths(work_path(spark, "click_count_processing_time_job"))
     cc.run_processing_time_job(lambda branch: _topic(spark, folder), paths)
-    return read_keyed_table(spark, paths.statistics).select(*STATISTICS_COLUMNS)
+    return published_messages(spark, paths).select(*STATISTICS_COLUMNS)
+
+
+def published_messages(spark: SparkSession, paths: cc.ClickCountPaths) -> DataFrame:
+    """Write the statistics messages of an arrival-time job that has read its input, and read them back."""
+    published = f"{paths.root}/messages"
+    cc.statistics_messages(spark, paths).write.parquet(published)
+    return spark.read.parquet(published)
 
 
 def group_statistics_job(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Statistics messages by arrival time for the messages that a consumer group hasn't read yet."""
     paths = cc.ClickCountPaths(work_path(spark, "group_statistics_job"))
     cc.run_group_job(lambda branch: _topic(spark, folder), read_table(spark, folder, OFFSET_COMMITS), paths, group)
-    published = f"{paths.root}/messages"
-    cc.statistics_messages(spark, paths).write.parquet(published)
-    return spark.read.parquet(published).select("window_start", "page", "click_count", "msg_key", "payload")
+    return published_messages(spark, paths).select("window_start", "page", "click_count", "msg_key", "payload")
 
 
 def upsert_window_statistics(spark: SparkSession, folder: str) -> DataFrame:

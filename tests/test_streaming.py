@@ -141,3 +141,19 @@ def test_processing_time_counts_on_the_wall_clock(spark, scratch, odd):
     total = table.agg(F.sum("click_count")).first()[0]
     assert total == valid_clicks(read_topic(spark, odd)).count()
     assert table.select("window_start", "page").distinct().count() == table.count()
+
+
+def test_open_windows_come_from_the_checkpoint(spark, scratch):
+    from clickpulse.streaming.checkpoint_audit import window_audit
+    # 1,000 clicks per page and window; the job stops within the second window.
+    clicks, source = synthetic_clicks(spark, 24000), f"{scratch}/topic"
+    land_topic(clicks.where("seq < 9000"), source, "click_topic-0001.parquet")
+    paths = ClickCountPaths(f"{scratch}/out")
+    run_click_count(spark, source, paths)
+    for _ in range(2):  # reading leaves the checkpoint as it is
+        rows = window_audit(spark, paths).collect()
+        assert sorted((r["is_open"], r["click_count"]) for r in rows) == [(False, 1000)] * 6 + [(True, 500)] * 6
+    land_topic(clicks.where("seq >= 9000"), source, "click_topic-0002.parquet")
+    run_click_count(spark, source, paths)
+    rows = window_audit(spark, paths).collect()
+    assert sum(r["click_count"] for r in rows) == 24000 and sum(r["is_open"] for r in rows) == 6
