@@ -17,10 +17,10 @@ from clickpulse.sources.jdbc import Database
 from clickpulse.sources.text import text_lines_stream
 from clickpulse.sources.topic import topic_stream
 from clickpulse.streaming import click_count as cc
-from clickpulse.streaming import heavy_hitters, lookup, offset_histogram, word_count
+from clickpulse.streaming import heavy_hitters, lookup, offset_histogram, partition_watermarks, word_count
 from clickpulse.streaming.runner import run_to_end
 from clickpulse.streaming.upsert import read_keyed_table
-from clickpulse.tables import OFFSET_COMMITS, PAGE_CATALOG, SITE_SECTIONS, read_table
+from clickpulse.tables import CLICK_TOPIC, OFFSET_COMMITS, PAGE_CATALOG, SITE_SECTIONS, read_table
 
 STATISTICS_COLUMNS = ("window_start", "window_end", "page", "click_count")
 
@@ -51,6 +51,15 @@ def click_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_statistics(spark, paths)
 
 
+def partition_watermark_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per window and page, in time and late, with a watermark for each topic partition."""
+    paths = cc.ClickCountPaths(work_path(spark, "partition_watermark_count_job"))
+    partition_watermarks.partition_ends(read_table(spark, folder, CLICK_TOPIC)).write.parquet(f"{paths.root}/ends")
+    partition_watermarks.run_partition_watermark_job(
+        lambda branch: _topic(spark, folder), spark.read.parquet(f"{paths.root}/ends"), paths)
+    return partition_watermarks.read_counts(spark, paths).select(*STATISTICS_COLUMNS, "late_clicks")
+
+
 def click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of every valid click, written exactly once by event date."""
     paths = cc.ClickCountPaths(work_path(spark, "click_archive_job"))

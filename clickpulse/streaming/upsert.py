@@ -9,9 +9,10 @@ number of pieces that grows with the logarithm of the batches.  Which deltas a
 run covers follows from the batch id alone, and a missing run only means that
 its parts are read instead.
 
-Two merge rules are offered: ``add`` adds the values of a key up (per-batch
+Three merge rules are offered: ``add`` adds the values of a key up (per-batch
 counts), ``replace`` takes those of its newest batch (the running totals a
-streaming aggregation emits in update mode).  Columns carry their part in the
+streaming aggregation emits in update mode), ``least`` keeps the least (what
+came first).  Columns carry their part in the
 merge as metadata, which Parquet keeps.
 
 Small tables that each batch computes anew are written whole instead, as
@@ -37,6 +38,7 @@ from clickpulse.streaming.runner import exists, list_children
 
 ADD = "add"
 REPLACE = "replace"
+LEAST = "least"
 _KEY = "key"
 #: Deltas, or runs, that are merged into the next longer run.
 FAN_IN = 8
@@ -107,8 +109,8 @@ def _merged(spark: SparkSession, pieces: list[str]) -> DataFrame:
     schema = spark.read.parquet(pieces[0]).schema
     part = {field.name: field.metadata["merge"] for field in schema}
     rows = [spark.read.schema(schema).parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(pieces)]
-    merged = {name: F.coalesce(F.sum(name), F.lit(0)).cast(schema[name].dataType) if rule == ADD else F.min_by(name, "_age")
-              for name, rule in part.items() if rule != _KEY}
+    merged = {name: F.coalesce(F.sum(name), F.lit(0)).cast(schema[name].dataType) if rule == ADD else
+              F.min(name) if rule == LEAST else F.min_by(name, "_age") for name, rule in part.items() if rule != _KEY}
     if len(rows) == 1:
         return rows[0].drop("_age")
     return (reduce(DataFrame.unionByName, rows).groupBy(*[name for name, rule in part.items() if rule == _KEY])
@@ -129,7 +131,7 @@ def _writer(spark: SparkSession) -> str:
 def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
                 values: Sequence[str], rule: str = ADD) -> None:
     """Merge one micro-batch, which has each key once, into the keyed table."""
-    if rule not in (ADD, REPLACE):
+    if rule not in (ADD, REPLACE, LEAST):
         raise ValueError(f"unknown merge rule {rule!r}")
     spark = batch.sparkSession
     writer = _writer(spark)

@@ -157,3 +157,29 @@ def test_open_windows_come_from_the_checkpoint(spark, scratch):
     run_click_count(spark, source, paths)
     rows = window_audit(spark, paths).collect()
     assert sum(r["click_count"] for r in rows) == 24000 and sum(r["is_open"] for r in rows) == 6
+
+
+def test_each_partition_has_its_own_watermark(spark, scratch):
+    from clickpulse.sources.topic import topic_stream
+    from clickpulse.streaming import partition_watermarks as pw
+    # (arrival second, partition, event time in ms), made up: partition 0 runs ahead, partition 1 lags and ends early.
+    arrivals = [(0, 0, 1000), (1, 1, 2000), (2, 0, 40000), (3, 1, 3000), (4, 1, 15198), (5, 1, 4000),
+                (6, 1, 15199), (7, 0, 5000), (8, 0, 16000), (9, 1, 16001), (10, 0, 17000), (11, 0, 50000)]
+    # 15,199 closes the first window, as partition 0 passed it long before; partition 1's end at 9 closes the second.
+    late = {5000, 17000}
+    clicks = spark.createDataFrame([(s, part, ms) for s, part, ms in arrivals], "s int, part int, ms long")
+    messages = clicks.select(
+        F.col("part").alias("msg_partition"), F.col("s").cast("long").alias("msg_offset"), F.timestamp_seconds("s").alias("log_ts"),
+        F.lit("t").alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
+        encode_click_payload(F.timestamp_millis("ms"), F.lit("/p"), F.col("ms")).alias("payload"))
+    ends = pw.partition_ends(messages)
+    for run, cuts in enumerate([(0, 12), (0, 3, 6, 7, 10, 12)]):  # batch sizes don't matter, nor does stopping in between
+        source, paths = f"{scratch}/topic{run}", ClickCountPaths(f"{scratch}/out{run}")
+        for at, until in zip(cuts, cuts[1:]):
+            messages.where(F.col("msg_offset").between(at, until - 1)).coalesce(1).write.parquet(f"{source}/click_topic-{at:04d}.parquet")
+            pw.run_partition_watermark_job(lambda branch: topic_stream(spark, source), ends, paths)
+        counts = {(r["window_start"].second, r["click_count"], r["late_clicks"]) for r in pw.read_counts(spark, paths).collect()}
+        assert counts == {(0, 4, 1), (15, 4, 1), (30, 1, 0), (45, 1, 0)}
+        assert {r["seq"] for r in pw.read_late_clicks(spark, paths).collect()} == late
+        published = [(r["window_start"], r["click_count"]) for r in pw.read_published(spark, paths).collect()]
+        assert len(published) == len(set(published)) == 4 and sum(n for _, n in published) == 10
