@@ -41,17 +41,21 @@ def unconsumed_messages(topic: DataFrame, commits: DataFrame,
     """Messages a group has not consumed yet: offset at or past its committed position.
 
     Partitions without a commit by the group give nothing (a new consumer
-    starting at the latest offset reads nothing old).  The position table has
-    one row per partition, so it is broadcast and the topic is not shuffled.
+    starting at the latest offset reads nothing old).
     """
     return after_positions(topic, group_positions(commits, group_id)).select("msg_partition", "msg_offset", "log_ts")
 
 
 def after_positions(topic: DataFrame, positions: DataFrame) -> DataFrame:
-    """Messages at or past the ``committed_offset`` of their partition; works on tables and streams."""
-    start = F.broadcast(positions.select("msg_partition", "committed_offset"))
-    return (topic.join(start, "msg_partition").where(F.col("msg_offset") >= F.col("committed_offset"))
-            .select(*topic.columns))
+    """Messages at or past the ``committed_offset`` of their partition; works on tables and streams.
+
+    The positions, one per topic partition, become literal conditions. The scan
+    hands these to Parquet, whose statistics let it skip the row groups that lie
+    before them.
+    """
+    unread = [f"(msg_partition = {int(row[0])} AND msg_offset >= {int(row[1])}L)"
+              for row in positions.select("msg_partition", "committed_offset").dropna().collect()]
+    return topic.where(F.expr(" OR ".join(unread) or "false"))
 
 
 def starting_offsets(commits: DataFrame, topic: str, group_id: str = DEFAULT_GROUP,

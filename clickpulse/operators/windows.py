@@ -33,6 +33,21 @@ def window_counts(clicks: DataFrame, time_col: str = "event_ts", key: str = "pag
                     F.col(key), F.col(count_col)))
 
 
+def sliding_counts(clicks: DataFrame, seconds: int = 60, slide_seconds: int = 15, time_col: str = "event_ts") -> DataFrame:
+    """Clicks per page in windows of ``seconds`` that begin every ``slide_seconds``, a divisor of it.
+
+    Clicks are counted once, in windows as long as a slide; each of these counts
+    then goes to the sliding windows that hold it.
+    """
+    short = window_counts(clicks, time_col, duration=f"{slide_seconds} seconds")
+    back = F.explode(F.array(*[F.expr(f"INTERVAL {n} SECONDS") for n in range(0, seconds, slide_seconds)]))
+    return (short.select("window_start", "page", "click_count", back.alias("back"))
+            .groupBy((F.col("window_start") - F.col("back")).alias("window_start"), "page")
+            .agg(F.sum("click_count").alias("click_count"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end"),
+                    "page", "click_count"))
+
+
 def truncate_ts(ts: Column, unit: str) -> Column:
     """Start of the epoch-aligned ``unit`` (``second``, ``minute``, ``hour``) holding ``ts``."""
     return F.date_trunc(unit, ts)

@@ -28,7 +28,7 @@ def hourly_page_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute windows starting every 15 seconds."""
-    return win.window_counts(clicks(spark, folder), duration="60 seconds", slide="15 seconds")
+    return win.sliding_counts(clicks(spark, folder))
 
 
 def dedup_window_counts(spark: SparkSession, folder: str) -> DataFrame:
