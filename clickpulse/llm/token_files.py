@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import uuid
 import zlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,7 +136,8 @@ class _ClosingWriter(pa.RecordBatchFileWriter):
 
 
 def filesystem_of(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path or URI, and the path in it."""
+    """Arrow's file system for a path or URI, and the path in it; Hadoop's names for S3 are Arrow's ``s3``."""
+    path = re.sub("^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 

@@ -80,3 +80,11 @@ def test_token_files_round_trip(spark, odd_docs, no_docs):
     empty = tempfile.mkdtemp(prefix="token-files-") + "/out"
     token_files.write_token_files(no_docs, empty, file)
     assert token_files.read_token_files(spark, empty).count() == 0
+
+
+def test_hadoop_names_of_s3_are_understood(monkeypatch):
+    asked = []
+    monkeypatch.setattr(token_files.fs, "FileSystem", type("Asked", (), {"from_uri": staticmethod(asked.append)}))
+    for name in ("s3a", "s3n", "s3"):
+        token_files.filesystem_of(f"{name}://bucket/s3a://x")
+    assert asked == ["s3://bucket/s3a://x"] * 3
