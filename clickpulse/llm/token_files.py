@@ -14,9 +14,9 @@ leaves a file behind that the manifest doesn't name.
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 import zlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +32,9 @@ from clickpulse.llm.tokens import text_encoder
 from clickpulse.session import work_path
 from clickpulse.tables import read_table
 
+#: Words whose ids a worker remembers, about 200 bytes each; writing files leaves it room for many.
+REMEMBERED_WORDS = 1_000_000
+
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 2
@@ -52,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str,
     filesystem_of(folder)[0].create_dir(filesystem_of(folder)[1], recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, REMEMBERED_WORDS)
         kind = np.dtype("<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4")
         end = np.array([end_id], dtype=kind)
         file = f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"

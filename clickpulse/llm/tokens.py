@@ -125,9 +125,9 @@ class TextEncoder:
         return packed
 
 
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this worker process for a tokenizer file."""
+def text_encoder(path: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
+    """The encoder of this worker process for a tokenizer file; the first call says how many words it remembers."""
     encoders = worker_state().setdefault("encoders", {})
     if path not in encoders:
-        encoders[path] = TextEncoder(path)
+        encoders[path] = TextEncoder(path, remembered)
     return encoders[path]
