@@ -24,3 +24,8 @@ def tokens(text: Column) -> Column:
 def count_line(word: Column, n: Column) -> Column:
     """The printed form of a running count: ``(word,n)``."""
     return F.concat(F.lit("("), word, F.lit(","), n.cast("string"), F.lit(")"))
+
+
+def plain_path(path: Column) -> Column:
+    """A page path without its query string, in lower case and without slashes at its end."""
+    return F.rtrim(F.lower(F.substring_index(path, "?", 1)), F.lit("/"))

@@ -64,3 +64,29 @@ def hourly_word_counts(token_rows_with_ts: DataFrame, time_col: str = "ingest_ts
     return (token_rows_with_ts
             .groupBy(F.window(time_col, "1 hour").start.alias("window_start"), "word")
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def trending_words(token_rows: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """Per hour, the ``k`` words that stand out most against the ``hours`` before it.
+
+    Takes tokens with ``ingest_ts``.  ``score`` is the log-likelihood ratio of a
+    word's share in the hour (``n`` tokens) and in the time before (``n_before``).
+    Only words whose share has grown are ranked, and an hour with no tokens before
+    it has no ranking.
+
+    Tokens are counted per hour and word first.  From then on a word has one row
+    per hour, and each task keeps its best ``k`` words of an hour before they meet.
+    """
+    counts = token_rows.groupBy(F.date_trunc("hour", "ingest_ts").alias("hour_start"), "word").agg(F.count(F.lit(1)).alias("n"))
+    hour = F.unix_seconds("hour_start") / 3600
+    totals = counts.groupBy("hour_start").agg(F.sum("n").alias("all_n"))  # one row per hour
+    totals = totals.withColumn("all_before", F.sum("all_n").over(Window.orderBy(hour.cast("long")).rangeBetween(-hours, -1)))
+    earlier = Window.partitionBy("word").orderBy(hour.cast("long")).rangeBetween(-hours, -1)
+    both = (counts.withColumn("n_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+            .join(totals, "hour_start").where("n * all_before > n_before * all_n"))
+    share = (F.col("n") + F.col("n_before")) / (F.col("all_n") + F.col("all_before"))
+    before = F.when(F.col("n_before") > 0, F.col("n_before") * F.log(F.col("n_before") / (share * F.col("all_before")))).otherwise(0.0)
+    scored = both.withColumn("score", 2 * (F.col("n") * F.log(F.col("n") / (share * F.col("all_n"))) + before))
+    best = Window.partitionBy("hour_start").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("hour_start", "rank", "word", "n", "n_before", "score"))

@@ -10,7 +10,7 @@ from clickpulse.operators import archive as arc
 from clickpulse.operators.decode import quarantine
 from clickpulse.plans.common import clicks, table, topic
 from clickpulse.session import work_path
-from clickpulse.streaming.runner import exists
+from clickpulse.streaming.runner import exists, list_children
 from clickpulse.tables import CLICK_ARCHIVE, STATISTICS_TOPIC
 
 
@@ -28,6 +28,27 @@ def archive_replay_counts(spark: SparkSession, folder: str) -> DataFrame:
                                           arc.first_statistics(table(spark, folder, STATISTICS_TOPIC)))
 
 
+def statistics_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected statistics messages for windows that were missing or counted too low, as they were published."""
+    path = work_path(spark, "statistics_backfill_job")
+    publish_corrections(arc.statistics_corrections(archive_replay_counts(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def publish_corrections(corrections: DataFrame, path: str) -> None:
+    """Add statistics messages to a table of corrections, each once however often the job runs.
+
+    Corrections have a table of their own, as readers of the statistics topic keep
+    the first message of a window.  A window is corrected again only when its
+    count has grown, and the highest count is the one that holds.
+    """
+    spark = corrections.sparkSession
+    if any(name.startswith("part-") for name in list_children(spark, path)):
+        published = spark.read.parquet(path).select(*arc.WINDOW_KEY, "click_count")
+        corrections = corrections.join(published, [*arc.WINDOW_KEY, "click_count"], "left_anti").select(*corrections.columns)
+    corrections.write.mode("append").parquet(path)
+
+
 def event_time_repair_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid click with its real time, written to an archive by date."""
     path = work_path(spark, "event_time_repair_job")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import catalog as cat
 from clickpulse.operators import lookups as lk
-from clickpulse.operators import page_stats, sections
+from clickpulse.operators import page_stats, page_traffic, sections
+from clickpulse.operators.archive import repaired_times
 from clickpulse.plans.common import clicks, table
 from clickpulse.session import work_path
 from clickpulse.sources.catalog import catalog_changes_stream
@@ -105,6 +106,17 @@ def catalog_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
                            table(spark, folder, CATALOG_CHANGES))
 
 
+def catalog_page_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic of every catalog page, other spellings of its path included."""
+    return page_traffic.catalog_page_traffic(clicks(spark, folder), table(spark, folder, PAGE_CATALOG))
+
+
+def page_version_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks of every version of every catalog page while it was valid, by the clicks' real time."""
+    return page_traffic.version_traffic(repaired_times(clicks(spark, folder, keep=("log_ts", "ts_is_text"))),
+                                        page_catalog_history(spark, folder))
+
+
 def section_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     """Every section with each of its ancestors and the distance."""
     return sections.section_ancestry(table(spark, folder, SITE_SECTIONS))

@@ -48,6 +48,11 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.agg(sketches.approx_distinct(F.col("word")).alias("distinct_words"))
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of each hour that stand out most against the day before."""
+    return w.trending_words(w.tokenize_lines(_lines(spark, folder), keep=("ingest_ts",)))
+
+
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word, one row per token in (line_id, pos) order.
 
