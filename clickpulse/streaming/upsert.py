@@ -63,10 +63,16 @@ def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     return path
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """What a job wrote below ``folder`` batch by batch: one complete attempt of each."""
+def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """What a job wrote below ``folder`` batch by batch: one complete attempt of each.
+
+    With a ``schema`` there may be no complete batch yet.
+    """
     paths = [complete_attempt(spark, f"{folder}/{name}") for name in sorted(list_children(spark, folder))]
-    return spark.read.parquet(*[path for path in paths if path])
+    complete = [path for path in paths if path]
+    if schema and not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*complete)
 
 
 def _numbers(names: list[str], prefix: str) -> list[int]:
