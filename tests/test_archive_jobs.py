@@ -9,6 +9,8 @@ from clickpulse.operators.catalog import catalog_versions
 from clickpulse.operators.consumers import lag_at_commits
 from clickpulse.operators.decode import quarantine, valid_clicks
 from clickpulse.plans.archive import replay_quarantine
+from clickpulse.streaming import sinks
+from clickpulse.streaming.runner import run_to_end
 
 TOPIC = "msg_partition int, msg_offset long, log_ts timestamp, topic string, msg_key binary, payload binary"
 
@@ -94,3 +96,14 @@ def test_a_frequent_word_goes_on_counting_over_batches_and_restarts(spark, scrat
             run_word_count_stream(text_lines_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
     got = read_word_counts(spark, f"{scratch}/out")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, running_word_counts(tokenize_lines(lines)).collect()))
+
+
+def test_partitioned_sink_keeps_files_open_instead_of_sorting(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "OPEN_FILES", 2)  # fewer than there are dates, so that the last rows are sorted after all
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(1000).select("id", F.expr("date_add(DATE'2024-05-06', CAST(id % 5 AS INT))").alias("event_date"))
+    rows.coalesce(1).write.parquet(f"{scratch}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows")
+    run_to_end(sinks.parquet_sink(stream, f"{scratch}/out", partition_by=("event_date",)), f"{scratch}/checkpoint")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
+    assert sorted(spark.read.parquet(f"{scratch}/out").collect()) == sorted(rows.collect())
