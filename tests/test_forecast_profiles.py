@@ -56,3 +56,17 @@ def test_planted_shapes_are_recovered(spark):
     assert {r["peak_hour"] for r in got} == {8, 20}
     auto = profiles.cluster_profiles(profiles.daily_profiles(df), candidates=range(2, 5)).collect()
     assert len({r["cluster"] for r in auto}) == 2
+
+
+def test_profiles_read_the_clicks_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(f"/p{n % 5}", dt.datetime(2024, 5, 6, n % 24)) for n in range(200)]
+    clicks_seen = spark.createDataFrame(rows, "page string, log_ts timestamp").mapInPandas(counted, "page string, log_ts timestamp")
+    assert profiles.daily_profiles(clicks_seen).count() == 5
+    assert seen.value == 200
