@@ -17,7 +17,8 @@ hold its rows in one task.  The scan here stays parallel whatever the skew:
    only data that goes through the driver.
 4. Scan every slice in order over Arrow batches with numpy, starting the
    first group from its carried value.  Only this step runs Python; there is
-   no built-in operator for a scan that spans partitions.
+   no built-in operator for a scan that spans partitions.  It looks at the
+   group and the value alone; all other columns pass through as they are.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,7 +91,7 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], mode: str, *,
     carry_bc = spark.sparkContext.broadcast(carries)
 
     out_schema = T.StructType([f for f in sliced.schema.fields] + [T.StructField(out_col, T.LongType())])
-    scanned = sliced.mapInPandas(_slice_scanner(mode, group, value_col, out_col, carry_bc), out_schema)
+    scanned = sliced.mapInArrow(_slice_scanner(mode, group, value_col, out_col, carry_bc), out_schema)
     drop = [_SLICE] + ([_GROUP] if group_col is None else [])
     return scanned.drop(*drop)
 
@@ -130,14 +132,14 @@ def _slice_scanner(mode, group, value_col, out_col, carry_bc):
         started = False
         last_group = None
         state = None
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            groups = pdf[group].to_numpy()
+            groups = batch.column(group).to_numpy(zero_copy_only=False)
             if not started:
                 started = True
-                state = carries.get(int(pdf[_SLICE].iat[0]))
+                state = carries.get(batch.column(_SLICE)[0].as_py())
                 last_group = groups[0] if state is not None else None
             continuing = state is not None and groups[0] == last_group
             new_run = np.empty(n, dtype=bool)
@@ -155,7 +157,7 @@ def _slice_scanner(mode, group, value_col, out_col, carry_bc):
                 result = pd.Series(out, dtype="int64")
                 state = int(out[-1])
             else:
-                values = pd.Series(pdf[value_col].to_numpy(dtype="int64"), dtype="Int64")
+                values = pd.Series(batch.column(value_col).to_numpy(zero_copy_only=False), dtype="Int64")
                 keyed = values.groupby(run)
                 if mode == MAX_BEFORE:
                     inclusive = keyed.cummax()
@@ -173,6 +175,6 @@ def _slice_scanner(mode, group, value_col, out_col, carry_bc):
                         result.iat[0] = state
                     state = int(values.iat[-1])
             last_group = groups[-1]
-            yield pdf.assign(**{out_col: result.to_numpy() if mode == RUNNING_COUNT
-                                else result.astype("Int64")})
+            scanned = pa.array(result.astype("Int64"), type=pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scanned], names=[*batch.schema.names, out_col])
     return scan

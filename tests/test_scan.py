@@ -53,3 +53,11 @@ def test_offset_buckets_match_window_functions(spark):
                       F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
     got = with_max_before(with_previous_offset(rows, "p", "o", "prev", width=64), "p", "o", "v", "m", width=64)
     assert sorted(map(tuple, got.select("p", "o", "prev", "m").collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_other_columns_pass_through_unchanged(spark):
+    rows = spark.range(50).select("id", F.expr("TIMESTAMP'9000-01-01 00:00:00' + make_interval(0, 0, 0, CAST(id AS INT))").alias("far"),
+                                  F.expr("IF(id % 3 = 0, NULL, id)").alias("gaps"))
+    scanned = ordered_scan(rows, ["id"], MAX_BEFORE, value_col="id")
+    assert sorted(scanned.select("id", F.unix_micros("far"), "gaps").collect()) == sorted(rows.select("id", F.unix_micros("far"), "gaps").collect())
+    assert scanned.where("scan IS DISTINCT FROM IF(id = 0, NULL, id - 1)").isEmpty()
