@@ -51,6 +51,40 @@ def test_decode_rules(spark):
         assert got[i] == expected, payload
 
 
+# Made-up payloads that look, or nearly look, like what the encoder writes.
+NEARLY_PLAIN = [
+    (b'{"timestamp":"29-02-2024 12:30:59:999","page":"/a:b}","offset":999999999999999999}', (1709166659999, "/a:b}", 999999999999999999, None)),
+    ('{"timestamp":"31-12-1899 11:00:00:001","page":"/caf\u00e9 \U0001f600","offset":10}'.encode(), (-2209035599999, "/caf\u00e9 \U0001f600", 10, None)),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"","offset":0}', (15, "", 0, None)),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"/a","offset":9223372036854775807}', (15, "/a", 2**63 - 1, None)),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"/a","offset":-7}', (15, "/a", -7, None)),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"/a\\"b","offset":7}', (15, '/a"b', 7, None)),
+    (b'{"timestamp":"29-02-2023 12:30:59:999","page":"/a","offset":7}', (None, None, None, "bad_timestamp")),
+    (b'{"timestamp":"01-01-0000 12:00:00:015","page":"/a","offset":7}', (-62167219199985, "/a", 7, None)),
+    (b'{"timestamp":"01-01-1970 12:60:00:015","page":"/a","offset":7}', (None, None, None, "bad_timestamp")),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"/a","offset":07}', (None, None, None, "not_json")),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"/a\xff","offset":7}', (None, None, None, "not_json")),
+    (b'{"timestamp":"01-01-1970 12:00:00:015","page":"/a","offset":7}}', (None, None, None, "not_json")),
+]
+
+
+def test_plain_clicks_are_read_as_a_json_parser_reads_them(spark):
+    # A space before the brace takes a payload past the reading by place.
+    rows = [(i, p, b" " + p) for i, (p, _) in enumerate(NEARLY_PLAIN)]
+    df = spark.createDataFrame(rows, "i int, plain binary, spaced binary")
+    for column in ("plain", "spaced"):
+        out = decode_click_payloads(df, column).select("i", F.unix_millis("event_ts").alias("ms"), "page", "seq", "error", "ts_is_text")
+        for r in out.collect():
+            payload, expected = NEARLY_PLAIN[r["i"]]
+            assert (r["ms"], r["page"], r["seq"], r["error"]) == expected, (column, payload)
+            assert r["ts_is_text"] == (None if r["error"] else True)
+
+
+def test_plain_clicks_never_reach_the_json_parser(spark):
+    plan = decode_click_payloads(spark.createDataFrame([(CASES[0][0],)], "payload binary"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN NOT _plain" in plan
+
+
 def test_encode_click_matches_wire_layout(spark):
     df = spark.createDataFrame([(0, "/help", 0), (13 * 3600000 + 5 * 60000, '/q"x\\', 7)],
                                "ms long, page string, seq long")
