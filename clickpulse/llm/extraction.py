@@ -7,9 +7,11 @@ pages are put one after another, and a suffix array of that stream brings equal
 stretches together. Each group reports its stretches once, the host's groups are
 compared by these reports, and what different pages share is cut out.
 
-Markup goes first. An article may well quote what other pages quote too, and an
-advert may be the only one of its kind. Shared stretches are cut from text that
-the markup leaves open, which is all text of a page without an article element.
+Both count on every host. Text that the markup leaves open, which is all text of
+a page without an article element, loses what different pages share. An article
+may well quote what others quote too, so a block inside an article element goes
+only if all of it stands in most articles of the host: it is part of the site's
+frame then, whatever its markup says.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ PAGES_PER_GROUP = 256
 #: Words that a shared stretch has at least; a power of two.
 SHARED_WORDS = 8
 
-#: Share of a page's text that no menu or advert has.
+#: Share of a page's text that no menu or advert has, and of a host's articles that no quotation is in.
 MOST = 2 / 3
+#: Different articles that a host needs before its frame can be told from quotations.
+LEAST_ARTICLES = 8
 #: Pages are compared by as many of their stretches. They are clearly different if over half of these are.
 SKETCH = 8
 
@@ -209,19 +213,26 @@ def stretches(words: np.ndarray, page: np.ndarray, least: int = SHARED_WORDS) ->
     return suffixes, np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
 
 
-def stretch_codes(words: np.ndarray, codes: np.ndarray, starts: np.ndarray, least: int = SHARED_WORDS) -> np.ndarray:
-    """64-bit codes of the stretches that begin at ``starts``, the same in every group; ``codes`` has each word's."""
+def stretch_codes(words: np.ndarray, starts: np.ndarray, least: int = SHARED_WORDS) -> np.ndarray:
+    """64-bit codes of the stretches that begin at ``starts``, the same in every group."""
     code = np.zeros(len(starts), dtype=np.uint64)
     for ahead in range(least):
-        code = code * np.uint64(0x9E3779B97F4A7C15) + codes[words[starts + ahead]]
+        code = code * np.uint64(0x9E3779B97F4A7C15) + words[starts + ahead].astype(np.uint64)
     return code.view(np.int64)
 
 
-def word_stream(pages: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words of the pages' blocks as numbers, the page of each, and a 64-bit code for each number."""
+def word_codes(pages: Iterable[Iterable[str]]) -> list[np.ndarray]:
+    """The words of each page's blocks as 32-bit codes, which are the same wherever a word stands."""
     split = [[word for text in texts for word in text.split(" ")] for texts in pages]
     words, known = pd.factorize(np.array([word for page in split for word in page], dtype=object))
-    return words, np.repeat(np.arange(len(split)), [len(page) for page in split]), pd.util.hash_array(known, categorize=False)
+    codes = pd.util.hash_array(known, categorize=False).astype(np.uint32).view(np.int32)[words]
+    return np.split(codes, np.cumsum([len(page) for page in split])[:-1])
+
+
+def word_stream(pages: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The pages' words one after another, and the page of each."""
+    pages = list(pages)
+    return np.concatenate(pages).astype(np.int32), np.repeat(np.arange(len(pages)), [len(page) for page in pages])
 
 
 def page_sketches(codes: np.ndarray, page: np.ndarray) -> np.ndarray:
@@ -238,35 +249,58 @@ def page_sketches(codes: np.ndarray, page: np.ndarray) -> np.ndarray:
 
 
 def group_stretches(group: pd.DataFrame) -> pd.DataFrame:
-    """Each stretch of a group once, with the least and greatest sketches of the pages it is on, and whether it may be cut."""
-    words, page, codes = word_stream(group["texts"])
-    suffixes, first = stretches(words, page)
+    """Each stretch of a group once, with what the host's other groups have to know of it.
+
+    That is the least and greatest sketches of the pages it is on, whether an
+    open page has it, and, if over half as many articles as it takes for a frame
+    do, their number. Only such stretches are listed where all pages have an article.
+    Pages with the same least stretch are copies and count as one article.
+    """
+    has_article = group["has_article"].to_numpy(dtype=bool)
+    opened = group["opened"].iloc[0] or not has_article.all()
+    words, page = word_stream(group["words"])
+    suffixes, first = stretches(pd.factorize(words)[0], page) if opened or len(group) >= LEAST_ARTICLES else (page[:0], page[:0])
     if not len(suffixes):
-        return group[["host", "part"]].iloc[:0].assign(stretch=0, least=None, greatest=None, wanted=False)
-    stretch, on = stretch_codes(words, codes, suffixes), page[suffixes]
+        return group[["host", "part"]].iloc[:0].assign(stretch=0, least=None, greatest=None, wanted=False, articles=0, of=0)
+    stretch, on = stretch_codes(words, suffixes), page[suffixes]
+    kind = np.repeat(np.arange(len(first)), np.diff(first, append=len(suffixes)))
+    article = pd.Series(stretch).groupby(on).transform("min").where(has_article[on])
+    of = article.nunique()
+    often = (np.bincount(kind) > of * MOST / 2)[kind]
+    articles = np.zeros(len(first), dtype=np.int64)
+    counts = article[often].groupby(kind[often]).nunique()
+    articles[counts.index] = counts.where(counts > of * MOST / 2, 0)
+    found = pd.DataFrame({"host": group["host"].iloc[0], "part": group["part"].iloc[0], "stretch": stretch[first],
+                          "least": None, "greatest": None, "wanted": False, "articles": articles, "of": of})
+    if not opened:
+        return found[articles > 0]
     sketches = np.zeros((len(group), SKETCH), dtype=np.int8)
     sketches[np.unique(on)] = page_sketches(stretch, on)
-    wanted = ~group["has_article"].to_numpy(dtype=bool)[on]
-    return pd.DataFrame({
-        "host": group["host"].iloc[0], "part": group["part"].iloc[0], "stretch": stretch[first],
-        "least": list(np.minimum.reduceat(sketches[on], first)), "greatest": list(np.maximum.reduceat(sketches[on], first)),
-        "wanted": np.logical_or.reduceat(wanted, first)})
+    return found.assign(least=list(np.minimum.reduceat(sketches[on], first)), greatest=list(np.maximum.reduceat(sketches[on], first)),
+                        wanted=np.logical_or.reduceat(~has_article[on], first))
 
 
 def cut_shared(group: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-    """Text of a group's pages without the stretches that are shared; blocks that are shared throughout go."""
-    words, page, codes = word_stream(group["texts"])
+    """Text of a group's pages without the stretches that are shared; blocks that are shared throughout go.
+
+    From an article only blocks go that belong to the host's frame throughout.
+    """
+    words, page = word_stream(word_codes(group["texts"]))
     whole = np.flatnonzero(page[SHARED_WORDS - 1:] == page[:len(page) - SHARED_WORDS + 1]) if len(page) >= SHARED_WORDS else page[:0]
-    starts = whole[np.isin(stretch_codes(words, codes, whole), shared["stretch"].to_numpy(dtype=np.int64))]
+    has_article, codes = group["has_article"].to_numpy(dtype=bool), stretch_codes(words, whole)
+    starts = whole[np.where(has_article[page[whole]], np.isin(codes, shared.loc[shared["frame"], "stretch"].to_numpy(dtype=np.int64)),
+                            np.isin(codes, shared.loc[shared["differs"], "stretch"].to_numpy(dtype=np.int64)))]
     size = len(words) + SHARED_WORDS
     cut = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + SHARED_WORDS, minlength=size)) > 0
     texts, at = [], 0
-    for blocks in group["texts"]:
+    for blocks, kinds, in_article in zip(group["texts"], group["kinds"], has_article):
         kept = []
-        for text in blocks:
+        for text, kind in zip(blocks, kinds):
             own = text.split(" ")
             gone, at = cut[at:at + len(own)], at + len(own)
-            if not gone.all():
+            if in_article and kind == ARTICLE and not gone.all():
+                kept.append(text)
+            elif not in_article and not gone.all():
                 kept.append(" ".join(word for word, out in zip(own, gone) if not out))
         texts.append("\n\n".join(kept))
     return group[["page_id", "url"]].assign(text=texts)
@@ -279,9 +313,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     and blocks are joined by an empty line. A null or empty page gives an empty
     text. Rows that repeat stay. Copies of a page, even with another menu or
     frame, count as one page, so that a story kept twice is not taken for
-    boilerplate. Pages without a host in their url are compared among
-    themselves. Only hosts that have pages without an article are compared, as
-    nothing is cut from an article.
+    boilerplate. The pages of every host are compared; those without a host in
+    their url are compared among themselves.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
@@ -291,27 +324,44 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield batch[["page_id", "url", "host"]].astype({"page_id": "Int64"}).assign(
                 kinds=[[kind for kind, _ in one] for one in blocks], texts=[[text for _, text in one] for one in blocks])
 
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), PAGES_PER_GROUP):
+                some = batch.iloc[start:start + PAGES_PER_GROUP]
+                yield some.drop(columns="texts").assign(words=word_codes(some["texts"]))
+
     parsed = stored(pages.select("page_id", "url", "html", host.alias("host")).mapInPandas(
         parse, "page_id long, url string, host string, kinds array<int>, texts array<string>")
-        .withColumn("has_article", F.array_contains("kinds", ARTICLE)), "pages")
-    article = F.filter("texts", lambda text, at: F.get("kinds", at) == ARTICLE)
-    articles = parsed.where("has_article").select("page_id", "url", F.array_join(article, "\n\n").alias("text"))
+        .withColumn("has_article", F.array_contains("kinds", ARTICLE)), "pages", "zstd")
 
-    hosts = stored(parsed.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_GROUP).alias("groups"),
-                                              F.bool_and("has_article").alias("done")).where("NOT done").drop("done"), "hosts")
-    grouped = (parsed.join(hosts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-               .select("page_id", "url", "host", "part", "texts", "has_article"))
+    # Only hosts of several groups are listed, so the list is short.
+    large = stored(parsed.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_GROUP).alias("groups"),
+                                              (~F.bool_and("has_article")).alias("opened")).where("groups > 1"), "hosts")
+    grouped = (parsed.join(large, "host", "left").fillna({"groups": 1, "opened": False})
+               .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups"))))
     partitions = shuffle_partitions(pages)
-    found = stored(grouped.repartition(partitions, "host", "part")  # not by host alone, as the join may leave it
+    numbered = grouped.select("host", "part", "opened", "has_article", "texts").mapInPandas(
+        number, "host string, part long, opened boolean, has_article boolean, words array<int>")
+    found = stored(numbered.repartition(partitions, "host", "part")  # not by host alone, as the join may leave it
                    .groupBy("host", "part").applyInPandas(
-                       group_stretches, "host string, part long, stretch long, least array<tinyint>, greatest array<tinyint>, wanted boolean"), "stretches")
+                       group_stretches, "host string, part long, stretch long, least array<tinyint>, greatest array<tinyint>, "
+                                        "wanted boolean, articles long, of long"), "stretches")
     differing = sum((F.max(F.get("greatest", F.lit(n))) > F.min(F.get("least", F.lit(n)))).cast("int") for n in range(SKETCH))
-    shared = (found.groupBy("host", "stretch").agg(differing.alias("differing"))
-              .where(F.col("differing") > SKETCH // 2).select("host", "stretch"))
-    cuts = found.where("wanted").select("host", "part", "stretch").join(shared, ["host", "stretch"])
-    opened = grouped.where("NOT has_article").select("page_id", "url", "host", "part", "texts")
+    shared = (found.groupBy("host", "stretch")
+              .agg(F.coalesce(differing > SKETCH // 2, F.lit(False)).alias("differs"), F.count_if(F.col("articles") > 0).alias("often"),
+                   ((F.sum("articles") >= LEAST_ARTICLES) & (F.sum("articles") > MOST * F.sum("of"))).alias("frame"))
+              .join(large.select("host", "groups"), "host", "left")
+              .select("host", "stretch", "differs", (F.col("frame") & (F.col("often") == F.coalesce("groups", F.lit(1)))).alias("frame"))
+              .where("differs OR frame"))
+    cuts = stored(found.select("host", "part", "stretch", "wanted").join(shared, ["host", "stretch"]).where("wanted OR frame"), "cuts")
+
+    framed = cuts.where("frame").select("host", F.lit(True).alias("framed")).distinct()
+    judged = grouped.join(framed, "host", "left")
+    article = F.filter("texts", lambda text, at: F.get("kinds", at) == ARTICLE)
+    articles = judged.where("has_article AND framed IS NULL").select("page_id", "url", F.array_join(article, "\n\n").alias("text"))
+    others = judged.where("NOT has_article OR framed").select("page_id", "url", "host", "part", "kinds", "texts", "has_article")
     return articles.unionByName(
-        opened.repartition(partitions, "host", "part").groupBy("host", "part")
+        others.repartition(partitions, "host", "part").groupBy("host", "part")
         .cogroup(cuts.repartition(partitions, "host", "part").groupBy("host", "part"))
         .applyInPandas(cut_shared, "page_id long, url string, text string"))
 

@@ -13,7 +13,7 @@ from clickpulse.session import work_path
 _STATE_MODULE = "_corpus_worker_state"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps then reuse the rows instead of computing them again, a lost
@@ -21,7 +21,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     size when it chooses joins.
     """
     path = work_path(df.sparkSession, "corpus", label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -125,3 +125,19 @@ def test_copies_of_a_story_keep_it_and_lose_the_boilerplate(spark):
     got = {row["page_id"]: row["text"] for row in extraction.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == dict(enumerate(stories)) | {100: f"Print version\n\n{stories[0]}"}
+
+
+def test_the_frame_of_a_host_leaves_its_articles_and_quotations_stay(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 40)
+    frame = "read more stories like this one every morning in our paper"
+    quoted = "to be or not to be that is the question"
+    stories = {n: " ".join(f"w{n}x{i}" for i in range(30)) for n in range(100)}
+    rows = [(n, f"http://framed.example/{n}", f"<article><p>{story}</p><p>{frame}</p>" + f"<p>{quoted}</p>" * (n % 2) + "</article>")
+            for n, story in stories.items()]
+    rows += [(n, f"http://small.example/{n}", f"<article><p>{stories[n - 100]}</p><p>{frame}</p></article>") for n in range(100, 105)]
+    rows += [(n, f"http://copies.example/{n}", f"<article><p>{stories[0]}</p><p>{frame}</p></article>") for n in range(200, 220)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {row["page_id"]: row["text"] for row in extraction.extract_main_text(pages).collect()}
+    assert got == ({n: f"{story}\n\n{quoted}" if n % 2 else story for n, story in stories.items()}
+                   | {n: f"{stories[n - 100]}\n\n{frame}" for n in range(100, 105)}
+                   | {n: f"{stories[0]}\n\n{frame}" for n in range(200, 220)})
