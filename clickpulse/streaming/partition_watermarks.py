@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from clickpulse.functions.numeric import floor_div
 from clickpulse.operators.decode import decode_clicks
 from clickpulse.operators.lateness import WATERMARK_DELAY_MS, WINDOW_MS
-from clickpulse.streaming.click_count import ClickCountPaths, TopicSource, message_writers, run_branches, with_statistics_message
+from clickpulse.operators.metrics import observe_stages
+from clickpulse.streaming.click_count import (STAGE_METRICS, ClickCountPaths, TopicSource, archive_writer, run_branches,
+                                              with_statistics_message)
 from clickpulse.streaming.upsert import ADD, LEAST, merge_batch, read_batches, read_keyed_table, write_attempt
 
 _WINDOW = ["window_start", "window_end"]
@@ -69,13 +71,16 @@ def run_partition_watermark_job(source: TopicSource, ends: DataFrame, paths: Cli
 
     ``ends`` is :func:`partition_ends`, or its partitions with null for those that
     go on.  Batches must follow each other in the order of arrival; their sizes
-    and the order inside them play no part.  Archive and quarantine are those of
-    the click count job.
+    and the order inside them play no part.  The archive is that of the click count
+    job.  Invalid messages are set apart with each batch, so that the topic isn't
+    decoded once more for them; :func:`read_quarantine` reads them.
     """
     def count(batch: DataFrame, batch_id: int) -> None:
         spark, messages = batch.sparkSession, batch.persist()
-        valid = messages.where(F.col("error").isNull()).drop("error")
+        valid = messages.where(F.col("error").isNull()).drop("error", "payload")
         try:
+            write_attempt(messages.where(F.col("error").isNotNull()).select("src_partition", "src_offset", "log_ts", "error", "payload"),
+                          f"{paths.quarantine}/batch={batch_id}")
             merge_batch(first_past(valid), batch_id, f"{paths.root}/past", ["src_partition", "window_start"], ["first"], LEAST)
             past = read_keyed_table(spark, f"{paths.root}/past", before=batch_id + 1)
             clicks = valid.withColumns({name: F.timestamp_micros(floor_div(F.unix_micros("event_ts"), _LENGTH) * _LENGTH + more)
@@ -95,8 +100,9 @@ def run_partition_watermark_job(source: TopicSource, ends: DataFrame, paths: Cli
         finally:
             messages.unpersist()
 
-    decoded = decode_clicks(source("statistics"), keep=("log_ts",))
-    return run_branches([("statistics", decoded.writeStream.foreachBatch(count)), *message_writers(source, paths)], paths, live)
+    decoded = observe_stages(decode_clicks(source("statistics"), keep=("log_ts", "payload")), STAGE_METRICS)
+    decoded = decoded.withColumn("payload", F.when(F.col("error").isNotNull(), F.col("payload")))  # no other is needed again
+    return run_branches([("statistics", decoded.writeStream.foreachBatch(count)), archive_writer(source, paths)], paths, live)
 
 
 def read_counts(spark: SparkSession, paths: ClickCountPaths) -> DataFrame:
@@ -108,5 +114,10 @@ def read_late_clicks(spark: SparkSession, paths: ClickCountPaths) -> DataFrame:
     return read_batches(spark, f"{paths.root}/late")
 
 
+def read_quarantine(spark: SparkSession, paths: ClickCountPaths) -> DataFrame:
+    """Invalid messages: position, arrival time, reason and the original bytes."""
+    return read_batches(spark, paths.quarantine)
+
+
 def read_published(spark: SparkSession, paths: ClickCountPaths) -> DataFrame:
     return read_batches(spark, paths.statistics)

@@ -183,3 +183,16 @@ def test_each_partition_has_its_own_watermark(spark, scratch):
         assert {r["seq"] for r in pw.read_late_clicks(spark, paths).collect()} == late
         published = [(r["window_start"], r["click_count"]) for r in pw.read_published(spark, paths).collect()]
         assert len(published) == len(set(published)) == 4 and sum(n for _, n in published) == 10
+
+
+def test_partition_watermark_job_sets_invalid_messages_apart_without_another_stream(spark, scratch, odd):
+    from clickpulse.operators.decode import quarantine
+    from clickpulse.sources.topic import read_topic, topic_stream
+    from clickpulse.streaming import partition_watermarks as pw
+    paths, topic = ClickCountPaths(scratch), read_topic(spark, odd)
+    queries = pw.run_partition_watermark_job(lambda branch: topic_stream(spark, odd), pw.partition_ends(topic), paths)
+    assert len(queries) == 2
+    kept, expected = pw.read_quarantine(spark, paths), quarantine(topic)
+    assert kept.count() == expected.count() > 0 and kept.exceptAll(expected.select(*kept.columns)).isEmpty()
+    counters = [p["observedMetrics"]["ingest_stages"] for q in queries for p in q.recentProgress if "ingest_stages" in p["observedMetrics"]]
+    assert counters and sum(c["read"] for c in counters) == topic.count() and sum(c["rejected"] for c in counters) == expected.count()
