@@ -196,3 +196,14 @@ def test_partition_watermark_job_sets_invalid_messages_apart_without_another_str
     assert kept.count() == expected.count() > 0 and kept.exceptAll(expected.select(*kept.columns)).isEmpty()
     counters = [p["observedMetrics"]["ingest_stages"] for q in queries for p in q.recentProgress if "ingest_stages" in p["observedMetrics"]]
     assert counters and sum(c["read"] for c in counters) == topic.count() and sum(c["rejected"] for c in counters) == expected.count()
+
+
+def test_open_windows_get_more_partitions_when_much_has_landed(spark, scratch, odd, monkeypatch):
+    from clickpulse.plans import streams
+    from clickpulse.sources.topic import landed_messages
+    from clickpulse.streaming.runner import list_children
+    before, paths = spark.conf.get("spark.sql.shuffle.partitions"), ClickCountPaths(scratch)
+    monkeypatch.setattr(streams, "MESSAGES_PER_PARTITION", landed_messages(spark, odd) // 6)
+    streams.run_click_count(spark, odd, paths)
+    kept = [name for name in list_children(spark, f"{paths.checkpoint('statistics')}/state/0") if name.isdigit()]
+    assert len(kept) in (6, 7) and spark.conf.get("spark.sql.shuffle.partitions") == before
