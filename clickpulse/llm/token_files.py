@@ -32,7 +32,7 @@ from clickpulse.llm.tokens import text_encoder
 from clickpulse.session import work_path
 from clickpulse.tables import read_table
 
-#: Words whose ids a worker remembers, about 200 bytes each; writing files leaves it room for many.
+#: Words whose ids a worker remembers, about 40 bytes each; writing files leaves it room for many.
 REMEMBERED_WORDS = 1_000_000
 
 SEQUENCE_LENGTH = 2048

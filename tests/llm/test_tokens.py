@@ -1,6 +1,7 @@
 """Packing and token files against the tokenizers library itself."""
 
 import random
+import sys
 import tempfile
 import zlib
 
@@ -29,6 +30,35 @@ def test_remembered_words_give_the_library_s_ids(name):
         assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together(name):
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    plain.encode_special_tokens = True
+    # Words made up for the test, each of which occurs once.
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("abdeghiklmnorstuéß", k=9)) for _ in range(5000)})
+    text, calls = " ".join(words), []
+    encoder = TextEncoder(tokenizer_path(name))
+    sys.setprofile(lambda frame, event, function: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        ids = list(encoder.encode([text]))
+    finally:
+        sys.setprofile(None)
+    assert np.frombuffer(ids[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 4 * len(words)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_and_marks_in_any_order_give_the_library_s_ids(name):
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    plain.encode_special_tokens = True
+    rng = random.Random(6)
+    signs = [*"aZéß", "the", " ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", *"!.,'-*1", "本"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(3000)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(tokenizer_path(name)).encode(texts)]
+    assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_only_long_documents_are_cut():
     assert packing.piece_bounds(3, 4) == [(0, 3)]
     assert packing.piece_bounds(8, 4) == [(0, 4), (4, 8)]
