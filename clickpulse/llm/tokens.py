@@ -24,7 +24,8 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 #: Words remembered per worker process, about 40 bytes each.  Words beyond it
-#: are encoded again in every step.
+#: are encoded again in every step.  Each step looks through all of them, so that
+#: many more would cost more time than they save.
 REMEMBERED_WORDS = 200_000
 
 #: Characters split into words at once; they take up to twenty times their length while they are handled.
